@@ -38,7 +38,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._versions[name] = version
-        return self.read(name)
+        if partition_by:
+            return self.read(name)
+        # The schema is known, so reading back needs no footer-inference job.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
