@@ -84,3 +84,11 @@ def event_lateness_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any hundred raw rows for a quick look; the limit is the feature."""
     return raw_table(spark, data_dir).limit(100)
+
+
+def collapsed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.collapsed_transactions(raw_table(spark, data_dir))
+
+
+def redelivered_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.redelivered_transaction_changes(raw_table(spark, data_dir))

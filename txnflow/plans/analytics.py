@@ -358,3 +358,54 @@ def event_lateness_by_load(raw: DataFrame, late_hours: float = 30.0, epoch: dt.d
         F.count_if(F.col("lateness_hours") > late_hours).alias("rows_over_30h"),
     ).select("load_date", "rows", "max_lateness_hours", "rows_over_30h",
              (F.col("rows_over_30h") / F.col("rows")).cast("double").alias("share_over_30h"))
+
+
+def _keyed_versions(raw: DataFrame) -> DataFrame:
+    """Raw rows with their transaction key and the business content as one comparable value."""
+    from txnflow.plans.staging import transaction_id
+    from txnflow.schemas import RAW_BUSINESS_COLUMNS
+
+    return raw.select(
+        transaction_id().alias("transaction_id"),
+        F.struct(*RAW_BUSINESS_COLUMNS).alias("version"),
+        "isfraud",
+        "_raw_ingestion_timestamp",
+    )
+
+
+def collapsed_transactions(raw: DataFrame) -> DataFrame:
+    """(transaction, load) pairs where one load delivered differing rows under one key.
+
+    First one row per (key, load, version) with its count, then per (key,
+    load): both steps aggregate partially before their shuffles.
+    """
+    per_version = _keyed_versions(raw).groupBy("transaction_id", "_raw_ingestion_timestamp", "version").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (
+        per_version.groupBy("transaction_id", F.col("_raw_ingestion_timestamp").alias("load_ts"))
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+        .where(F.col("versions") >= 2)
+    )
+
+
+def redelivered_transaction_changes(raw: DataFrame) -> DataFrame:
+    """Transactions delivered in two or more loads, and whether content or fraud label changed.
+
+    Rows are first reduced to one per (key, load, version); the per-key step
+    then counts loads and versions with exact distinct counts over that
+    already-reduced input. A NULL fraud label counts as its own value.
+    """
+    per = _keyed_versions(raw).groupBy("transaction_id", "_raw_ingestion_timestamp", "version").agg(
+        F.count(F.lit(1)).alias("n"), F.first("isfraud").alias("isfraud"))
+    fraud_key = F.coalesce(F.col("isfraud").cast("string"), F.lit("null"))
+    out = per.groupBy("transaction_id").agg(
+        F.sum("n").alias("deliveries"),
+        F.count_distinct("_raw_ingestion_timestamp").alias("loads"),
+        F.count_distinct("version").alias("versions"),
+        F.min("_raw_ingestion_timestamp").alias("first_load_ts"),
+        F.max("_raw_ingestion_timestamp").alias("last_load_ts"),
+        (F.count_distinct(fraud_key) > 1).alias("fraud_changed"),
+    )
+    return out.where(F.col("loads") >= 2).select(
+        "transaction_id", F.col("deliveries").cast("long").alias("deliveries"), "loads", "versions",
+        "first_load_ts", "last_load_ts", "fraud_changed")
