@@ -1,25 +1,22 @@
-"""Keep one row per key by an ordering, as an aggregation rather than a window."""
+"""Keep one row per key by an ordering."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row greatest in `order` (compared left to right, NULL lowest).
 
-    `max` over a struct whose leading fields are the ordering columns picks the
-    winner; the remaining columns ride along and break full ties. Spark runs it
-    as a partial aggregate before the shuffle and a final one after it, so a
-    key with many rows costs one row per map task in the exchange, unlike a
-    window that must sort the whole group in one task.
+    Written as `row_number() = 1`, which Spark plans as a partial
+    WindowGroupLimit before the shuffle and a final one after it: each map
+    task forwards at most one row per key, so a key with many rows (a
+    redelivered transaction, a busy account) is reduced before the exchange
+    and never sorted whole in one task. The sort is code-generated, unlike
+    an aggregate over a wide struct.
     """
-    payload = [c for c in df.columns if c not in keys and c not in order]
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
-    fields += [F.col(c).alias(f"p{i}") for i, c in enumerate(payload)]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
-    out = [F.col(k) for k in keys]
-    out += [F.col(f"_best.o{i}").alias(c) for i, c in enumerate(order)]
-    out += [F.col(f"_best.p{i}").alias(c) for i, c in enumerate(payload)]
-    return best.select(*out).select(*df.columns)
+    ordering = [F.col(c).desc_nulls_last() for c in order]
+    rest = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys and c not in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering, *rest)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
