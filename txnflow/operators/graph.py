@@ -49,7 +49,8 @@ def reach_forward(seeds: DataFrame, moves: DataFrame, store: TableStore, max_hop
     A move continues a path when its step is at or after the arrival step.
     Only the earliest arrival per (seed, account) is kept: a later arrival
     can reach nothing an earlier one cannot, so dominated paths are pruned
-    before each join. Returns (seed_id, account_id, hops, first_step).
+    before each join. Returns (seed_id, account_id, hops, first_step), where
+    hops belongs to the earliest-arriving path found.
     """
     reached = store.write(seeds.select("seed_id", "account_id", F.lit(0).alias("hops"),
                                        F.col("step").alias("first_step")), "trail")

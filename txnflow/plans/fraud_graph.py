@@ -40,7 +40,7 @@ def fraud_money_trail(stg: DataFrame, store: TableStore, max_hops: int = 3) -> D
     Hop 0 is the fraud's destination; each further hop follows a transfer or
     cash-out out of a reached account at or after the step the money arrived.
     Output: seed transaction, its origin (the victim), the account reached,
-    the hop count of the shortest such path and the earliest arrival step.
+    the earliest step the money can arrive there and the hops of that path.
     """
     code = type_code("transaction_type")
     seeds = stg.where(is_true("is_fraud") & F.col("account_destination").isNotNull() & F.col("time_step").isNotNull())
