@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnflow.jobs.common import RUN_NOW, raw_table, staged
+from txnflow.jobs.common import RUN_NOW, raw_table, run_store, staged
 from txnflow.plans import analytics
 from txnflow.plans.facts import fct_fraud_events
 
@@ -51,10 +52,12 @@ def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = staged(spark, data_dir)
-    # One scalar action for the denominator; the result stays a lazy plan.
-    total = stg.count()
-    return analytics.heavy_destinations(stg, total, min_share=0.01)
+    """Staging is computed once: per-destination counts are written, and the
+    denominator is the sum of that (much smaller) table."""
+    store = run_store(spark, "heavy-destinations")
+    counts = store.write(analytics.destination_counts(staged(spark, data_dir)), "destination_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return analytics.heavy_destinations(counts, total, min_share=0.01)
 
 
 def stratified_fraud_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,34 +16,33 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_staging(spark, data_dir, run_store(spark, "staging"))
 
 
+# Each builder below reads staging once, so staging stays part of one lazy
+# plan (Catalyst prunes what the table does not need) and only the built
+# table is written.
+
 def build_dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_store(spark, "dim-accounts")
-    stg = stored_staging(spark, data_dir, store)
-    return store.write(dim_accounts(stg, RUN_NOW), "dim_accounts")
+    return store.write(dim_accounts(staged(spark, data_dir), RUN_NOW), "dim_accounts")
 
 
 def build_dim_transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_store(spark, "dim-types")
-    stg = stored_staging(spark, data_dir, store)
-    return store.write(dim_transaction_types(stg, RUN_NOW), "dim_transaction_types")
+    return store.write(dim_transaction_types(staged(spark, data_dir), RUN_NOW), "dim_transaction_types")
 
 
 def build_fct_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_store(spark, "fraud-events")
-    stg = stored_staging(spark, data_dir, store)
-    return store.write(fct_fraud_events(stg, RUN_NOW), "fct_fraud_events")
+    return store.write(fct_fraud_events(staged(spark, data_dir), RUN_NOW), "fct_fraud_events")
 
 
 def build_fct_balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_store(spark, "movements")
-    stg = stored_staging(spark, data_dir, store)
-    return store.write(fct_balance_movements(stg, RUN_NOW), "fct_balance_movements")
+    return store.write(fct_balance_movements(staged(spark, data_dir), RUN_NOW), "fct_balance_movements")
 
 
 def build_agg_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_store(spark, "balances")
-    stg = stored_staging(spark, data_dir, store)
-    movements = store.write(fct_balance_movements(stg, RUN_NOW), "fct_balance_movements")
+    movements = fct_balance_movements(staged(spark, data_dir), RUN_NOW)
     return store.write(agg_account_balances(movements, RUN_NOW), "agg_account_balances")
 
 

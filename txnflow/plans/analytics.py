@@ -205,20 +205,19 @@ def approx_amount_quantiles_by_type(stg: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def heavy_destinations(stg: DataFrame, total_rows: int, min_share: float = 0.01) -> DataFrame:
-    """Destinations receiving at least `min_share` of all rows, with their share.
+def destination_counts(stg: DataFrame) -> DataFrame:
+    """Rows per destination, NULL destinations as their own group (map-side combined)."""
+    return stg.groupBy(F.col("account_destination").alias("account_id")).agg(F.count(F.lit(1)).alias("n"))
 
-    Counts per destination are combined on the map side, so the shuffle carries
-    one row per destination per task; `total_rows` is the table's row count.
+
+def heavy_destinations(counts: DataFrame, total_rows: int, min_share: float = 0.01) -> DataFrame:
+    """Destinations receiving at least `min_share` of all `total_rows` rows, with their share.
+
+    `counts` is `destination_counts(...)`: the shuffle carried one row per
+    destination per task, and the total is the sum of that table.
     """
-    threshold = min_share * total_rows
-    return (
-        stg.where(F.col("account_destination").isNotNull())
-        .groupBy(F.col("account_destination").alias("account_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= F.lit(threshold))
-        .select("account_id", (F.col("n") / F.lit(float(total_rows))).alias("approx_share"))
-    )
+    return counts.where(F.col("account_id").isNotNull() & (F.col("n") >= F.lit(min_share * total_rows))).select(
+        "account_id", (F.col("n") / F.lit(float(total_rows))).alias("approx_share"))
 
 
 def stratified_fraud_sample(stg: DataFrame, rate: float = 0.01, seed: int = 17) -> DataFrame:
@@ -294,39 +293,37 @@ def mule_cashout_chains(stg: DataFrame, max_gap_steps: int = 1) -> DataFrame:
 def balance_continuity_breaks(stg: DataFrame) -> DataFrame:
     """Per origin account, debits whose opening balance differs from the previous debit's closing one.
 
-    The predecessor of a debit is found in two levels so that a hot account
-    is never sorted in one task: within each (account, step) slice by a window
-    over that slice, and across slices from a per-slice summary (one row per
-    account and hour) ordered by step.
+    Debits are ordered by (time_step, transaction_id). The check runs in two
+    levels so that a hot account is never sorted in one task: breaks inside
+    each (account, step) slice come from a window over that slice and are
+    summed into a per-slice summary (count, first opening, last closing
+    balance); breaks between consecutive slices come from a window over the
+    summary, which has at most one row per account and hour. The summary
+    keeps the slice partitioning, so the plan needs two exchanges.
     """
     rows = stg.where(F.col("account_origin").isNotNull() & F.col("time_step").isNotNull()).select(
         F.col("account_origin").alias("account_id"), "time_step", "transaction_id",
-        "orig_balance_before", "orig_balance_after",
+        F.col("orig_balance_before").alias("b"), F.col("orig_balance_after").alias("a"),
     )
     in_slice = Window.partitionBy("account_id", "time_step").orderBy("transaction_id")
-    rows = rows.select(
-        "*",
-        F.lag("orig_balance_after").over(in_slice).alias("prev_after"),
-        (F.row_number().over(in_slice) == 1).alias("first_in_slice"),
-    )
+    prev = F.lag("a").over(in_slice)
+    rows = rows.select("*", F.coalesce(prev.isNotNull() & F.col("b").isNotNull() & (F.col("b") != prev),
+                                       F.lit(False)).alias("inner_break"))
     slices = rows.groupBy("account_id", "time_step").agg(
-        F.max_by("orig_balance_after", "transaction_id").alias("last_after")
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("inner_break").alias("inner_breaks"),
+        F.min_by("b", "transaction_id").alias("first_before"),
+        F.max_by("a", "transaction_id").alias("last_after"),
     )
     by_step = Window.partitionBy("account_id").orderBy("time_step")
-    slices = slices.select(
-        "account_id", "time_step",
-        F.lag("last_after").over(by_step).alias("slice_prev_after"),
-        F.lag("time_step").over(by_step).isNotNull().alias("has_prev_slice"),
-    )
-    joined = rows.join(slices, ["account_id", "time_step"], "left")
-    prev = F.when(F.col("first_in_slice"), F.col("slice_prev_after")).otherwise(F.col("prev_after"))
-    has_prev = F.when(F.col("first_in_slice"), F.col("has_prev_slice")).otherwise(F.lit(True))
-    is_break = has_prev & prev.isNotNull() & F.col("orig_balance_before").isNotNull() & (
-        F.col("orig_balance_before") != prev
-    )
-    return joined.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("debits"), F.count_if(F.coalesce(is_break, F.lit(False))).alias("breaks")
-    ).select("account_id", "debits", "breaks", (F.col("breaks") / F.col("debits")).cast("double").alias("break_rate"))
+    prev_after = F.lag("last_after").over(by_step)
+    edge = F.coalesce(prev_after.isNotNull() & F.col("first_before").isNotNull()
+                      & (F.col("first_before") != prev_after), F.lit(False))
+    slices = slices.select("account_id", "n", "inner_breaks", edge.cast("long").alias("edge_break"))
+    return slices.groupBy("account_id").agg(
+        F.sum("n").alias("debits"), (F.sum("inner_breaks") + F.sum("edge_break")).alias("breaks"),
+    ).select("account_id", F.col("debits").cast("long").alias("debits"), F.col("breaks").cast("long").alias("breaks"),
+             (F.col("breaks") / F.col("debits")).cast("double").alias("break_rate"))
 
 
 def row_count_drift(raw: DataFrame, n: int = 7, threshold: float = 0.2) -> DataFrame:

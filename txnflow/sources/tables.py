@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table `name` stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table `name` stored as `<data_dir>/<name>.parquet`.
+
+    A table stored in fewer scan splits than the cluster has cores (one
+    Parquet row group, say) is spread round-robin first, so the per-row work
+    that follows (keys, casts, partial sorts) uses every core. A large table
+    already has enough splits and is read as is, with no extra exchange.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 class TableStore:
