@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnflow.functions.columns import event_ts
 from txnflow.jobs.common import RUN_NOW, UTC, run_store, staged
