@@ -95,3 +95,8 @@ def collapsed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.redelivered_transaction_changes(raw_table(spark, data_dir))
+
+
+def mule_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts receiving transfers, with how much they cash out again within an hour."""
+    return analytics.mule_account_profile(staged(spark, data_dir))

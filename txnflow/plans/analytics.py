@@ -406,3 +406,39 @@ def redelivered_transaction_changes(raw: DataFrame) -> DataFrame:
     return out.where(F.col("loads") >= 2).select(
         "transaction_id", F.col("deliveries").cast("long").alias("deliveries"), "loads", "versions",
         "first_load_ts", "last_load_ts", "fraud_changed")
+
+
+def mule_account_profile(stg: DataFrame, max_gap_steps: int = 1) -> DataFrame:
+    """Per account receiving transfers: what it received, from how many senders, and how much of it
+    left again as a same-amount cash-out within `max_gap_steps` (see `mule_cashout_chains`).
+
+    Distinct senders are counted in two aggregations (distinct (account,
+    sender) pairs, then pairs per account), both combined map-side, so an
+    account with very many senders is never de-duplicated in one task.
+    """
+    transfers = stg.where((type_code("transaction_type") == "TRANSFER") & F.col("account_destination").isNotNull())
+    received = transfers.groupBy(F.col("account_destination").alias("account_id")).agg(
+        F.count(F.lit(1)).alias("transfers_received"),
+        F.coalesce(F.sum("transaction_amount"), _zero_money()).alias("value_received"),
+        F.count_if(is_true("is_fraud")).alias("fraud_transfers_received"),
+    )
+    senders = (
+        transfers.where(F.col("account_origin").isNotNull())
+        .groupBy(F.col("account_destination").alias("account_id"), "account_origin").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("account_id").agg(F.count(F.lit(1)).alias("distinct_senders"))
+    )
+    cashed = (
+        mule_cashout_chains(stg, max_gap_steps)
+        .select(F.col("mule_account").alias("account_id"), "transfer_id", "amount").distinct()
+        .groupBy("account_id").agg(F.count(F.lit(1)).alias("transfers_cashed_out"),
+                                   F.sum("amount").alias("value_cashed_out"))
+    )
+    out = received.join(senders, "account_id", "left").join(cashed, "account_id", "left")
+    return out.select(
+        "account_id", "transfers_received", F.col("value_received").cast("decimal(28,2)").alias("value_received"),
+        F.coalesce("distinct_senders", F.lit(0)).alias("distinct_senders"), "fraud_transfers_received",
+        F.coalesce("transfers_cashed_out", F.lit(0)).alias("transfers_cashed_out"),
+        F.coalesce("value_cashed_out", _zero_money()).cast("decimal(28,2)").alias("value_cashed_out"),
+        F.try_divide(F.coalesce("value_cashed_out", _zero_money()).cast("double"),
+                     F.col("value_received").cast("double")).alias("cashed_out_share"),
+    )
