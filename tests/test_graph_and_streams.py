@@ -110,3 +110,17 @@ def test_stream_dedup_and_balances_equal_batch(spark, sf_small, tmp_path):
                                    ["account_id"], str(tmp_path / "ck2"))
     batch = raw_stream.running_balances(deduped)
     assert sorted(map(tuple, bal.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_ring_growth_ends_at_ring_totals(spark, odd_dir):
+    from txnflow.plans.fraud_graph import fraud_ring_growth
+
+    stg = staged(spark, odd_dir)
+    store = run_store(spark, "test-growth")
+    growth = fraud_ring_growth(stg, store)
+    rings = fraud_rings(stg, store)
+    last = {r["component_id"]: (r["ring_accounts"], float(r["ring_value"])) for r in growth.groupBy("component_id")
+            .agg(F.max_by(F.struct("ring_accounts", "ring_value"), F.coalesce("event_date", F.lit("1900-01-01").cast("date"))).alias("s")).select("component_id", "s.*").collect()}
+    totals = {r["component_id"]: (r["component_size"], float(r["component_value"]))
+              for r in rings.select("component_id", "component_size", "component_value").distinct().collect()}
+    assert last == totals

@@ -44,3 +44,9 @@ def flag_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = fraud_model.rule_quality(rows.where(F.col("time_step") > TRAIN_LAST_STEP), best["t"])
     return quality.select(F.lit(best["t"]).cast("decimal(18,2)").alias("threshold"),
                           F.lit(best["train_f1"]).cast("double").alias("train_f1"), "test_precision", "test_recall")
+
+
+def fraud_ring_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fraud ring and event day: accounts joined and fraud value accumulated so far."""
+    store = run_store(spark, "ring-growth")
+    return fraud_graph.fraud_ring_growth(stored_staging(spark, data_dir, store), store)
