@@ -10,9 +10,10 @@ from pathlib import Path
 import duckdb
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every Parquet table of `data_dir` as a view; `zone` is its time zone."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for p in Path(data_dir).glob("*.parquet"):
         con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
     return con

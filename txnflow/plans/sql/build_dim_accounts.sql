@@ -6,9 +6,9 @@ legs AS (
 )
 SELECT account_id,
        CASE left(account_id, 1) WHEN 'C' THEN 'customer' WHEN 'M' THEN 'merchant' ELSE 'unknown' END AS account_role,
-       CAST(strftime(min(ts), '%Y%m%d') AS INTEGER) AS first_seen_date_key,
-       CAST(strftime(max(ts), '%Y%m%d') AS INTEGER) AS last_seen_date_key,
-       CAST(strftime(max(ts), '%Y%m%d') AS INTEGER) >= 20240402 AS is_active,
+       CAST(strftime(min(ts) AT TIME ZONE 'UTC', '%Y%m%d') AS INTEGER) AS first_seen_date_key,
+       CAST(strftime(max(ts) AT TIME ZONE 'UTC', '%Y%m%d') AS INTEGER) AS last_seen_date_key,
+       CAST(strftime(max(ts) AT TIME ZONE 'UTC', '%Y%m%d') AS INTEGER) >= 20240402 AS is_active,
        DATE '2025-04-02' AS _inserted_date,
        TIMESTAMPTZ '2025-04-02 00:00:00+00' AS _created_timestamp,
        TIMESTAMPTZ '2025-04-02 00:00:00+00' AS _updated_timestamp

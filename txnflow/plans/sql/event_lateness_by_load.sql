@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT _ingestion_date AS load_date,
-         (epoch_us(_raw_ingestion_timestamp) - epoch_us(TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_hours(step))) / 3.6e9 AS lateness
+         (epoch_us(_raw_ingestion_timestamp) - epoch_us(TIMESTAMP '2025-03-01 00:00:00' + to_hours(step))) / 3.6e9 AS lateness
   FROM raw_transactions WHERE step IS NOT NULL
 )
 SELECT load_date, count(*) AS rows, max(lateness) AS max_lateness_hours,

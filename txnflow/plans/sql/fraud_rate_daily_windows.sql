@@ -1,5 +1,5 @@
 WITH r AS (
-  SELECT date_trunc('day', TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_hours(time_step - 1)) AS ws, is_fraud
+  SELECT date_trunc('day', TIMESTAMP '2025-03-01 00:00:00' + to_hours(time_step - 1)) AS ws, is_fraud
   FROM ({staged}) WHERE time_step IS NOT NULL
 )
 SELECT ws AS window_start, ws + INTERVAL 1 DAY AS window_end, count(*) AS transactions,

@@ -1,5 +1,5 @@
 WITH r AS (
-  SELECT CAST(TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_hours(time_step - 1) AS DATE) AS event_date,
+  SELECT CAST(TIMESTAMP '2025-03-01 00:00:00' + to_hours(time_step - 1) AS DATE) AS event_date,
          upper(trim(transaction_type, ' ')) AS code, transaction_amount, coalesce(is_fraud, false) AS fraud
   FROM ({staged})
 )
