@@ -47,7 +47,10 @@ def test_account_versions(spark):
     ]
     h = run_accounts(spark, extracts)
     rows = sorted((r["account_id"], r["valid_from"], r["valid_to"]) for r in h.collect())
-    n = lambda d, hr=0: dt.datetime(2025, 3, d, hr)  # noqa: E731  (naive UTC as collected)
+
+    def n(day, hour=0):
+        return dt.datetime(2025, 3, day, hour)  # naive UTC, as collected
+
     assert rows == [
         ("C1", n(2), n(5)), ("C1", n(5), None),
         ("C2", n(2), n(9)), ("C2", n(11), None),

@@ -29,8 +29,13 @@ def transfer_rows(stg: DataFrame) -> DataFrame:
     return stg.where(code.isin("TRANSFER", "CASH_OUT") & F.col("is_fraud").isNotNull())
 
 
+def _num(c: str):
+    """A numeric column as double, NULL as 0."""
+    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+
 def features(rows: DataFrame) -> DataFrame:
-    d = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    d = _num
     amount = d("transaction_amount")
     return rows.select(
         "transaction_id", "time_step", "is_fraud",
