@@ -76,14 +76,27 @@ class ToxicityModel:
     weights: tuple[float, ...]
     window: int = 6
 
+    def scores(self, batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        scanner, weights = TextScanner(self.words, self.stems, self.window), np.array(self.weights)
+        for batch in batches:
+            x = np.array([[1.0, *scanner.features(t.as_py() or "")] for t in batch[column]]).reshape(-1, len(weights))
+            yield batch, _logistic(x @ weights)
+
+    def below(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of `docs`, unchanged, whose text scores below the threshold."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, score in self.scores(batches, "text"):
+                yield batch.filter(pa.array(score < threshold))
+
+        return docs.mapInArrow(run, docs.schema)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """doc_id and score (0 to 1) of every row; null counts as an empty text."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scanner, weights = TextScanner(self.words, self.stems, self.window), np.array(self.weights)
-            for batch in batches:
-                x = np.array([[1.0, *scanner.features(t.as_py())] for t in batch["content"]]).reshape(-1, len(weights))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_logistic(x @ weights))], ["doc_id", "score"])
+            for batch, score in self.scores(batches, "content"):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], ["doc_id", "score"])
 
         return docs.select(F.col("doc_id").cast("long"), whole_text().alias("content")).mapInArrow(run, "doc_id long, score double")
 
@@ -170,3 +183,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, *
     """
     return learn_toxicity(docs, labels, **fit).score(docs).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, **fit: int) -> DataFrame:
+    """The documents scored below `threshold`, with all their columns."""
+    return learn_toxicity(docs, labels, **fit).below(docs, threshold)
