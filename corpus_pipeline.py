@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.llm.exact_dedup import drop_copies
 from txnflow.llm.packing import pack_documents
 from txnflow.llm.queries import tokenizer_file
+from txnflow.llm.repeats import cut_repeated_bytes
 from txnflow.llm.texts import read_documents, store
 from txnflow.llm.toxicity import drop_toxic
 
@@ -27,6 +28,11 @@ def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return drop_copies(docs)
 
 
+def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut strings of 50 bytes or more that an earlier document already holds."""
+    return cut_repeated_bytes(docs)
+
+
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the remaining documents' tokens in training sequences."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
@@ -35,6 +41,7 @@ def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", toxicity),
     ("exact copies", exact_copies),
+    ("repeated strings", repeated_strings),
     ("packing", packing),
 ]
 

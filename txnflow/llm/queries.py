@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.llm.exact_dedup import mark_copies
 from txnflow.llm.packing import pack_documents
+from txnflow.llm.repeats import remove_repeated_bytes, remove_repeated_passages
 from txnflow.llm.texts import read_documents
 from txnflow.llm.token_counts import count_tokens
 from txnflow.llm.toxicity import score_toxicity
@@ -17,6 +18,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), window=50)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that repeat anywhere."""
+    return remove_repeated_passages(read_documents(spark, data_dir), window=35)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies, up to white space, of one with a smaller id."""
     return mark_copies(read_documents(spark, data_dir))
