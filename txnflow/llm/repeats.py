@@ -8,9 +8,12 @@ ranked by growing lengths, and only those that are still repeated go on:
    tokens with the least hash (see `rolling.anchored_runs`). The runs are
    sorted by (hash of the anchor, hash of the run's whole content). A content
    seen before settles all windows of its run; an anchor seen nowhere else
-   settles that none of them repeats.
-2. Runs whose anchor recurs in another content are open. Only their windows
-   are hashed one by one and sorted in the same way.
+   settles that none of them repeats. A run whose anchor recurs in another
+   content stays open.
+2. Every window of an open run reaches at least half of the missing length to
+   the left or to the right of its anchor. The anchors are ranked again with
+   so much added on either side; where that is unique, the windows are settled.
+3. The windows that are left are ranked by their whole length.
 
 Each sort is dealt out by hash into buckets of bounded size. A task first
 settles among its own entries and sends one representative per content and a
@@ -33,14 +36,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from txnflow.llm.rolling import BYTE_CODES, StretchHash, anchored_runs, mix, text_bytes, word_spans
+from txnflow.llm.rolling import BYTE_CODES, StretchHash, anchored_runs, anchors_of, mix, text_bytes, word_spans
 from txnflow.llm.texts import store, whole_text
 
 Columns = dict[str, np.ndarray]
 
 ENTRY = {"doc": "i8", "tag": "i4", "first": "u4", "length": "u1", "twice": "u1", "key": "u8"}
-FOUND = {"doc": "i8", "tag": "i4", "first": "u4", "length": "u1", "open": "u1"}
+FOUND = {"doc": "i8", "tag": "i4", "first": "u4", "length": "u1", "state": "u1"}
 SPAN = {"first": "u4", "length": "u1"}
+COVERED, OPEN = 1, 2
 
 ENTRIES_PER_SEND = 1_500_000
 TOKENS_PER_STEP = 1 << 20
@@ -86,29 +90,31 @@ class Rule:
 
     earlier_document: bool
 
-    def settle(self, e: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray, Columns]:
-        """Sorts entries by key and says, in that order, which are repeated, which stand for their
-        content, and the how-manieth content of its anchor each has (from 0; -1: the anchor's only one)."""
+    def settle(self, e: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each entry: whether it is repeated, whether it stands for its content, and the
+        how-manieth content of its anchor it has (from 0; -1: the anchor's only one)."""
         order = np.argsort(e["key"], kind="stable")
-        e = pick(e, order)
-        n, key = len(order), e["key"]
+        n, key = len(order), e["key"][order]
+        if not n:
+            return np.empty(0, bool), np.empty(0, bool), np.empty(0, "int64")
         new = np.ones(n, bool)
         new[1:] = key[1:] != key[:-1]
         starts, content = np.flatnonzero(new), np.cumsum(new) - 1
         if self.earlier_document:
-            least = np.minimum.reduceat(e["doc"], starts)[content] if n else e["doc"]
-            repeated, stands = e["doc"] > least, e["doc"] == least
+            doc = e["doc"][order]
+            least = np.minimum.reduceat(doc, starts)[content]
+            repeated, stands = doc > least, doc == least
         else:
             many = np.diff(np.append(starts, n)) > 1
-            repeated = (many | (np.maximum.reduceat(e["twice"], starts) > 0))[content] if n else new
-            stands = new
-        anchor = key >> np.uint64(32)
+            repeated, stands = (many | (np.maximum.reduceat(e["twice"][order], starts) > 0))[content], new
         fresh = np.ones(n, bool)
-        fresh[1:] = anchor[1:] != anchor[:-1]
+        fresh[1:] = (key[1:] ^ key[:-1]) >> np.uint64(32) != 0
         begin, of_anchor = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-        nth = content - content[begin][of_anchor] if n else content
-        contents = np.add.reduceat(new.astype("int64"), begin)[of_anchor] if n else content
-        return repeated, stands, np.where(contents > 1, nth, -1), e
+        several = np.add.reduceat(new.astype("int64"), begin) > 1
+        nth = np.where(several[of_anchor], content - content[begin][of_anchor], -1)
+        back = np.empty(n, "int64")
+        back[order] = np.arange(n)
+        return repeated[back], stands[back], nth[back]
 
 
 def send(parts: Iterator[Columns], rule: Rule, buckets: int, anchors: bool) -> Iterator[pa.RecordBatch]:
@@ -120,19 +126,22 @@ def send(parts: Iterator[Columns], rule: Rule, buckets: int, anchors: bool) -> I
     task, sends, held, size = TaskContext.get().partitionId(), 0, [], 0
 
     def flush() -> pa.RecordBatch:
-        repeated, stands, nth, e = rule.settle(join_columns(held, ENTRY))
+        e = join_columns(held, ENTRY)
+        repeated, stands, nth = rule.settle(e)
         e["twice"] = repeated.astype("u1")
-        beyond = anchors & (nth >= CONTENTS_PER_ANCHOR)
+        beyond = anchors & stands & (nth >= CONTENTS_PER_ANCHOR)
         sent = stands & ~beyond
         # What is not sent is settled here: repeated, or open because its anchor has many contents.
-        known = [(repeated & ~sent, 0), (beyond & stands, 1)]
         sender = task << 24 | sends
-        rows = [(sender % buckets, pack({**pick(e, r), "twice": np.full(r.sum(), 2 + is_open)}, ENTRY)) for r, is_open in known if r.any()]
+        rows = []
+        for known, code in ((repeated & ~stands, COVERED), (beyond, OPEN), (beyond & repeated, COVERED)):
+            if known.any():
+                rows.append((sender % buckets, pack({**pick(e, known), "twice": np.full(known.sum(), 2 + code)}, ENTRY)))
         out = pick(e, sent)
         group = out["key"] >> np.uint64(32) if anchors else out["key"]
-        bucket = (mix(group) % np.uint64(buckets)).astype("int64")
-        order = np.lexsort((out["first"], out["doc"], bucket))
-        out, bucket = pick(out, order), bucket[order]
+        bucket = (mix(group) % np.uint64(buckets)).astype("u2" if buckets < 1 << 16 else "i8")
+        order = np.argsort(bucket, kind="stable")
+        out, bucket = pick(out, order), bucket[order].astype("i8")
         at = np.flatnonzero(np.diff(bucket, prepend=-1))
         rows += [(int(bucket[a]), pack({k: v[a:b] for k, v in out.items()}, ENTRY)) for a, b in zip(at, [*at[1:], len(bucket)])]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([sender] * len(rows), pa.int64()),
@@ -153,21 +162,14 @@ def find(sent: DataFrame, rule: Rule, anchors: bool) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         blobs = [unpack(b.as_py(), ENTRY) for b in table["entries"]]
-        senders = np.repeat(table["sender"].to_numpy(), [len(b["key"]) for b in blobs])
-        e = join_columns(blobs, ENTRY) | {"sender": senders}
+        e = join_columns(blobs, ENTRY)
         known = e["twice"] >= 2
-        done = pick(e, known)
-        done["open"] = done["twice"] - 2
-        repeated, stands, nth, rest = rule.settle(pick(e, ~known))
-        opened = stands & (nth >= 0) & anchors
-        parts = [done, pick(rest, repeated) | {"open": np.zeros(repeated.sum(), "u1")},
-                 pick(rest, opened) | {"open": np.ones(opened.sum(), "u1")}]
-        f = join_columns(parts, FOUND | {"sender": "i8"})
-        f = pick(f, np.lexsort((f["first"], f["doc"], f["sender"])))
-        at = np.flatnonzero(np.diff(f["sender"], prepend=-1))
-        ends = [*at[1:], len(f["sender"])]
-        return pa.table({"sender": pa.array(f["sender"][at], pa.int64()),
-                         "found": pa.array([pack({k: f[k][a:b] for k in FOUND}, FOUND) for a, b in zip(at, ends)], pa.binary())})
+        repeated, stands, nth = rule.settle(pick(e, ~known))
+        e["state"] = np.where(known, e["twice"] - 2, 0).astype("u1")
+        e["state"][~known] = repeated * COVERED | (anchors & stands & (nth >= 0)) * OPEN
+        at = np.cumsum([0, *(len(b["key"]) for b in blobs)])
+        found = [pack(pick({k: e[k][a:b] for k in FOUND}, e["state"][a:b] > 0), FOUND) for a, b in zip(at, at[1:])]
+        return pa.table({"sender": table["sender"], "found": pa.array(found, pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:
         f = join_columns([unpack(b.as_py(), FOUND) for b in table["found"]], FOUND)
@@ -175,13 +177,13 @@ def find(sent: DataFrame, rule: Rule, anchors: bool) -> DataFrame:
         change = np.ones(len(f["doc"]), bool)
         change[1:] = (f["doc"][1:] != f["doc"][:-1]) | (f["tag"][1:] != f["tag"][:-1])
         at = np.flatnonzero(change)
-        spans = {0: [], 1: []}
+        spans: dict[int, list[bytes]] = {COVERED: [], OPEN: []}
         for a, b in zip(at, [*at[1:], len(change)]):
-            is_open = f["open"][a:b] == 1
-            for kind, rows in ((0, ~is_open), (1, is_open)):
-                spans[kind].append(pack({k: f[k][a:b][rows] for k in SPAN}, SPAN))
+            for state, packed in spans.items():
+                rows = (f["state"][a:b] & state) > 0
+                packed.append(pack({k: f[k][a:b][rows] for k in SPAN}, SPAN))
         return pa.table({"doc_id": pa.array(f["doc"][at], pa.int64()), "tag": pa.array(f["tag"][at], pa.int32()),
-                         "covered": pa.array(spans[0], pa.binary()), "open": pa.array(spans[1], pa.binary())})
+                         "covered": pa.array(spans[COVERED], pa.binary()), "open": pa.array(spans[OPEN], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(settle, "sender long, found binary") \
         .groupBy("sender").applyInArrow(gather, FINDINGS)
@@ -231,16 +233,54 @@ def runs_of(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int, gram
                    "length": (runs.last - runs.first + 1).astype("u1"), "twice": np.zeros(len(text), "u1"), "key": key}
 
 
-def open_windows_of(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int) -> Iterator[Columns]:
+def open_runs_of(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[tuple[StretchHash, StretchHash, Columns]]:
+    """The open runs of some texts at a time, placed in their joint hashes, with where each run's text begins and ends."""
     for batch in batches:
-        for n, (doc, tag) in enumerate(zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist())):
-            runs = unpack(batch["open"][n].as_py(), SPAN)
-            codes, _ = tokens.codes(batch["content"].slice(n, 1))
-            first = spread(runs)
-            hashed = mix(StretchHash(codes).of(first, first + window)) ^ StretchHash(codes, 1).of(first, first + window)
-            size = len(first)
-            yield {"doc": np.full(size, doc), "tag": np.full(size, tag, "i4"), "first": first.astype("u4"),
-                   "length": np.ones(size, "u1"), "twice": np.zeros(size, "u1"), "key": mix(hashed)}
+        ids, tags = batch["doc_id"].to_numpy(), batch["tag"].to_numpy()
+        _, at = text_bytes(batch["content"])
+        row = 0
+        while row < len(batch):
+            to = max(row + 1, int(np.searchsorted(at, at[row] + TOKENS_PER_STEP, "right")) - 1)
+            codes, starts = tokens.codes(batch["content"].slice(row, to - row))
+            parts = [unpack(b.as_py(), SPAN) for b in batch["open"].slice(row, to - row)]
+            text = np.repeat(np.arange(to - row), [len(p["first"]) for p in parts])
+            runs = join_columns(parts, SPAN)
+            runs |= {"doc": ids[row + text], "tag": tags[row + text], "begin": starts[text], "end": starts[text + 1]}
+            runs["first"] = runs["first"] + starts[text]
+            yield StretchHash(codes), StretchHash(codes, 1), runs
+            row = to
+
+
+def entries(runs: Columns, first: np.ndarray, length: np.ndarray, key: np.ndarray) -> Columns:
+    return {"doc": runs["doc"], "tag": runs["tag"], "first": (first - runs["begin"]).astype("u4"), "length": length.astype("u1"),
+            "twice": np.zeros(len(first), "u1"), "key": key}
+
+
+def stretch_key(one: StretchHash, two: StretchHash, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix(mix(one.of(start, end)) ^ two.of(start, end))
+
+
+def longer_anchors_of(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int, gram: int) -> Iterator[Columns]:
+    """Each open run in two parts: windows that reach far to the left of the anchor, and the others."""
+    half = (window - gram + 1) // 2
+    for one, two, runs in open_runs_of(batches, tokens):
+        first, last = runs["first"], runs["first"] + runs["length"] - 1
+        anchor = anchors_of(one, first, last, window, gram)
+        for side, begin, end, start, stop in (
+            (0, first, np.minimum(last, anchor - half), anchor - half, anchor + gram),
+            (1, np.maximum(first, anchor - half + 1), last, anchor, anchor + window - half + 1),
+        ):
+            some = begin <= end
+            r = pick(runs, some)
+            key = stretch_key(one, two, start[some], stop[some]) ^ np.uint64(side)
+            yield entries(r, begin[some], (end - begin + 1)[some], key)
+
+
+def open_windows_of(batches: Iterator[pa.RecordBatch], tokens: Tokens, window: int) -> Iterator[Columns]:
+    for one, two, runs in open_runs_of(batches, tokens):
+        first = spread(runs)
+        yield entries(pick(runs, np.repeat(np.arange(len(runs["first"])), runs["length"])), first, np.ones(len(first)),
+                      stretch_key(one, two, first, first + window))
 
 
 def spread(runs: Columns) -> np.ndarray:
@@ -285,12 +325,17 @@ def remove_repeats(docs: DataFrame, words: bool, window: int, gram: int, earlier
     buckets = (size[0] or 0) // TEXT_PER_BUCKET + 16
 
     runs = named.drop("row").mapInArrow(lambda it: send(runs_of(it, tokens, window, gram), rule, buckets, True), SENT)
-    merged = [F.first("covered").alias("covered"), F.first("open").alias("open")]
     settled = store(find(runs, rule, True), "repeated-runs")
     by_text = ["doc_id", "tag"]
-    with_open = named.join(settled.where(F.length("open") > 0).groupBy(by_text).agg(*merged), by_text)
-    windows = with_open.select("doc_id", "tag", "content", "open") \
-        .mapInArrow(lambda it: send(open_windows_of(it, tokens, window), rule, buckets, False), SENT)
+
+    def with_open(found: DataFrame, column: str) -> DataFrame:
+        return named.join(found.where(F.length(column) > 0).groupBy(by_text).agg(F.first(column).alias("open")), by_text) \
+            .select("doc_id", "tag", "content", "open")
+
+    halves = with_open(settled, "open").mapInArrow(
+        lambda it: send(longer_anchors_of(it, tokens, window, gram), Rule(False), buckets, False), SENT)
+    windows = with_open(find(halves, Rule(False), False), "covered").mapInArrow(
+        lambda it: send(open_windows_of(it, tokens, window), rule, buckets, False), SENT)
     late = find(windows, rule, False).groupBy(by_text).agg(F.first("covered").alias("late"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,7 +350,7 @@ def remove_repeats(docs: DataFrame, words: bool, window: int, gram: int, earlier
 
     reported = to_arrow_schema(StructType.fromDDL(schema))
     out = StructType([StructField("row", named.schema["row"].dataType), *StructType.fromDDL(schema)])
-    judged = named.join(settled.groupBy(by_text).agg(merged[0]), by_text, "left").join(late, by_text, "left") \
+    judged = named.join(settled.groupBy(by_text).agg(F.first("covered").alias("covered")), by_text, "left").join(late, by_text, "left") \
         .select("row", "content", "covered", "late").mapInArrow(apply, out)
     return judged if carried else judged.withColumnRenamed("row", "doc_id")
 

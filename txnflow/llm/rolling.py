@@ -24,6 +24,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def anchor_rank(grams: np.ndarray) -> np.ndarray:
+    """The order in which grams are preferred as anchors: one cheap mixing step."""
+    return (grams ^ (grams >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+
+
 # A fixed 64-bit code for every byte.
 BYTE_CODES = mix(np.arange(1, 257, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15))
 LOWER_CODES = BYTE_CODES.copy()
@@ -109,7 +114,7 @@ def anchored_runs(codes: np.ndarray, starts: np.ndarray, window: int, gram: int)
         none = np.empty(0, "int64")
         return Runs(none, none, none.astype("uint64"), none.astype("uint64"))
     grams = StretchHash(codes).grams(gram)
-    least = (mix(grams) >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(grams), dtype="uint64")
+    least = (anchor_rank(grams) >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(grams), dtype="uint64")
     reach, width = 1, window - gram + 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -128,3 +133,12 @@ def anchored_runs(codes: np.ndarray, starts: np.ndarray, window: int, gram: int)
     closes[:-1] &= (anchor[1:] != anchor[:-1]) | ~inside[1:n]
     first, last = np.flatnonzero(opens), np.flatnonzero(closes)
     return Runs(first, last, grams[anchor[first]], StretchHash(codes, 1).of(first, last + window))
+
+
+def anchors_of(hashes: StretchHash, first: np.ndarray, last: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """Where the anchors of runs of windows first..last lie, as `anchored_runs` chose them."""
+    places = last[:, None] + np.arange(window - gram + 1)
+    within = places <= (first + window - gram)[:, None]
+    places = np.where(within, places, last[:, None])
+    rank = anchor_rank(hashes.of(places, places + gram)) >> _POSITION_BITS
+    return last + np.argmin(np.where(within, rank, ~np.uint64(0)), axis=1)
