@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.llm.exact_dedup import drop_copies
+from txnflow.llm.jaccard_join import keep_one_of_similar
 from txnflow.llm.packing import pack_documents
 from txnflow.llm.queries import tokenizer_file
 from txnflow.llm.repeats import cut_repeated_bytes
@@ -28,6 +29,11 @@ def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return drop_copies(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares at least 80 % of its five-word shingles."""
+    return keep_one_of_similar(docs, words=5, percent=80)
+
+
 def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 50 bytes or more that an earlier document already holds."""
     return cut_repeated_bytes(docs)
@@ -41,6 +47,7 @@ def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", toxicity),
     ("exact copies", exact_copies),
+    ("near copies", near_copies),
     ("repeated strings", repeated_strings),
     ("packing", packing),
 ]
