@@ -8,37 +8,33 @@ from pyspark.sql import functions as F
 from txnflow.sources.tables import TableStore
 
 
-def connected_components(edges: DataFrame, store: TableStore, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, store: TableStore, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the least node id of the node's connected component.
 
-    Each round sets every node's label to the least label among itself and
-    its neighbours, then jumps each label to its own label's label, which
-    halves long chains; it stops when no label changes. Every round is
-    written to the store, so lineage stays one round deep and a lost
-    executor recomputes at most one round.
+    Each round finds the least label around every node, gives it to the node
+    and also to the node that its old label names, then jumps each label to
+    its own label's label. Lowering the named node too lets whole groups merge
+    at once, so long chains take few rounds; rounds go on until no label
+    changes. Every round is written to the store, so lineage stays one round
+    deep and a lost executor recomputes at most one round.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     e = store.write(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "cc_edges")
     labels = store.write(e.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label")),
                          "cc_labels")
-    for _ in range(max_rounds):
-        via_neighbours = (
-            e.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nlabel"))
+    while True:
+        around = (
+            e.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("least"))
+            .join(labels, "node").where(F.col("least") < F.col("label"))
         )
-        step = labels.join(via_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        new = store.write(jumped, "cc_labels")
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        lower = around.select(F.inline(F.array(F.struct("node", "least"), F.struct(F.col("label").alias("node"), "least")))) \
+            .groupBy("node").agg(F.min("least").alias("least"))
+        step = labels.join(lower, "node", "left").select("node", F.least("label", "least").alias("label"), F.col("label").alias("old"))
+        named = step.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = store.write(step.join(named, "label", "left").select("node", F.least("label", "next").alias("label"), "old"), "cc_labels")
+        labels = new.select("node", "label")
+        if new.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def reach_forward(seeds: DataFrame, moves: DataFrame, store: TableStore, max_hops: int = 3) -> DataFrame:
