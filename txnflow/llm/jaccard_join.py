@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.repeats import join_columns, pack, unpack
-from txnflow.llm.rolling import LOWER_CODES, StretchHash, mix, text_bytes, word_spans
+from txnflow.llm.rolling import LOWER_CODES, StretchHash, in_steps, mix, text_bytes, word_spans
 from txnflow.llm.texts import store, whole_text
 from txnflow.operators.graph import connected_components
 from txnflow.session import new_run_dir
@@ -39,14 +39,15 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words has its whole sequence as its only shingle, one
     without words has none.
     """
-    data, starts = text_bytes(column)
-    begin, end, first = word_spans(data, starts)
-    codes = mix(StretchHash(LOWER_CODES[data]).of(begin, end))
-    one, two = StretchHash(codes), StretchHash(codes, 1)
-    for a, b in zip(first[:-1], first[1:]):
-        start = np.arange(a, max(a + 1, b - words + 1) if b > a else a)
-        stop = np.minimum(start + words, b)
-        yield np.unique(mix(one.of(start, stop)) ^ two.of(start, stop))
+    for part in in_steps(column):
+        data, starts = text_bytes(part)
+        begin, end, first = word_spans(data, starts)
+        codes = mix(StretchHash(LOWER_CODES[data]).of(begin, end))
+        one, two = StretchHash(codes), StretchHash(codes, 1)
+        for a, b in zip(first[:-1], first[1:]):
+            start = np.arange(a, max(a + 1, b - words + 1) if b > a else a)
+            stop = np.minimum(start + words, b)
+            yield np.unique(mix(one.of(start, stop)) ^ two.of(start, stop))
 
 
 class Bands:

@@ -6,6 +6,7 @@ words are stretches of it, and the hash of any stretch comes from running sums.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -75,6 +76,16 @@ def text_bytes(column: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", "uint8")[at[0]:at[-1]], at - at[0]
 
 
+def in_steps(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """Slices of a text column of about `size` bytes, or one text, each."""
+    _, at = text_bytes(column)
+    row = 0
+    while row < len(column):
+        to = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
+        yield column.slice(row, to - row)
+        row = to
+
+
 def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of each text's first word (and one past the last)."""
     blank = np.ones(len(data) + 2, bool)
