@@ -15,6 +15,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -86,8 +87,8 @@ class SequencePlan:
                     room = self.capacity - length
                     others = self.left.copy()
                     others[length] -= 1
-                    small = [x for x in lengths[:3] if others.get(x, 0) > 0] or [x for x in lengths if others.get(x, 0) > 0][:2]
-                    two = small[0] * 2 if small and others[small[0]] > 1 else sum(small[:2]) if len(small) > 1 else None
+                    small = list(islice((x for x in lengths if others.get(x, 0) > 0), 2))
+                    two = 2 * small[0] if small and others[small[0]] > 1 else sum(small) if len(small) > 1 else None
                     if not small or small[0] > room:
                         partner = None
                     elif others.get(room, 0) > 0:
