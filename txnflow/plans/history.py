@@ -54,19 +54,20 @@ def replay_extracts(extracts: DataFrame, store: TableStore, name: str, run) -> D
     Only the distinct extract times (one per snapshot run) reach the driver;
     each run's history is written before the next run reads it.
     """
-    times = [r[0] for r in extracts.select("extract_ts").distinct().orderBy("extract_ts").collect()]
+    # Times travel as microseconds since 1970 UTC, so the driver's time zone plays no part.
+    times = [r[0] for r in extracts.select(F.unix_micros("extract_ts").alias("us")).distinct().orderBy("us").collect() if r[0] is not None]
     history = None
-    for ts in times:
-        now = ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
-        extract = extracts.where(F.col("extract_ts") == F.lit(now).cast("timestamp"))
+    for us in times:
+        now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+        extract = extracts.where(F.col("extract_ts") == F.timestamp_micros(F.lit(us)))
         history = store.write(run(history, extract, now), name)
     return history
 
 
 def account_activity_status(extracts: DataFrame, now: dt.datetime) -> DataFrame:
     """Accounts of the latest extract with activity re-evaluated at `now`, and whether it flipped."""
-    latest = extracts.agg(F.max("extract_ts")).first()[0]
-    rows = extracts.where(F.col("extract_ts") == F.lit(latest))
+    latest = extracts.agg(F.unix_micros(F.max("extract_ts"))).first()[0]
+    rows = extracts.where(F.col("extract_ts") == F.timestamp_micros(F.lit(latest)))
     one = latest_per_key(rows.select("account_id", "last_seen_date_key", "is_active"), ["account_id"],
                          ["last_seen_date_key", "is_active"])
     now_active = is_active("last_seen_date_key", now)
