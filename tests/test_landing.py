@@ -148,3 +148,16 @@ def test_file_stream_restarts_without_loss_or_repeat(spark, zone, tmp_path):
     raw = spark.read.parquet(raw_dir)
     assert n1 == 4 and raw.count() == 5
     assert sorted(r["batch_no"] for r in raw.select("batch_no").distinct().collect()) == [40, 41, 44]
+
+
+def test_files_with_one_batch_number_keep_their_rows(spark, zone, tmp_path):
+    raw_dir, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    now = time.time()
+    _write(zone, "landing/incoming/momo/batch_0007_000002rows.csv", [EXPECTED_HEADER, GOOD, GOOD], now)
+    _write(zone, "landing/incoming/momo/batch_0007_000001rows.csv", [EXPECTED_HEADER, GOOD], now + 1)
+    stream_landing(spark, zone, "momo", raw_dir, ckpt)
+    assert spark.read.parquet(raw_dir).where("batch_no = 7").count() == 3
+    # A reload of the batch from one file replaces both.
+    backfill_batch(spark, zone, "landing/incoming/momo/batch_0007_000001rows.csv", raw_dir, NOW)
+    raw = spark.read.parquet(raw_dir)
+    assert raw.where("batch_no = 7").count() == 1 and raw.where("batch_no = 40").count() > 0

@@ -7,30 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.schemas import RAW_COLUMNS
 from txnflow.sources import landing
-from txnflow.sources.ingest import dataset_prefix
+from txnflow.sources.ingest import dataset_prefix, write_files
 from txnflow.streaming.raw_stream import _run
 
 
 def _load_micro_batch(spark: SparkSession, text: DataFrame, epoch: int, root: str, dataset: str,
                       raw_dir: str) -> None:
-    """Parse one micro-batch of lines and replace the raw partitions of its batches.
+    """Parse one micro-batch of lines and write each file's rows to the file's own partition.
 
     The stamp is taken when the micro-batch runs. Writing with dynamic
-    partition overwrite makes a retried micro-batch replace, not repeat, its rows.
+    partition overwrite makes a retried micro-batch replace, not repeat, its
+    rows; files that share a batch number do not touch each other.
     """
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     lines = landing.number_lines(text, "path")
     parsed = landing.parse_lines(lines).persist()
-    batch_no, _ = landing.file_name_parts(F.col("file_path"))
     bad = landing.bad_lines(parsed)
     if not bad.isEmpty():
         bad.write.mode("overwrite").parquet(f"{root}/landing/error/{dataset}/epoch={epoch:08d}")
-    good = landing.stamp(landing.good_rows(parsed), now).select(*RAW_COLUMNS, batch_no.alias("batch_no"))
+    good = landing.stamp(landing.good_rows(parsed), now)
     if not good.isEmpty():
-        (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_no").parquet(raw_dir))
+        write_files(good, raw_dir)
     parsed.unpersist()
 
 
