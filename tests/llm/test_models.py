@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from txnflow.llm.lexicon import FuzzyLexicon
 from txnflow.llm.packing import SequencePlan, pack_documents
 from txnflow.llm.queries import tokenizer_file, toxicity_scores
-from txnflow.llm.sentencepiece_codec import encode_documents
+from txnflow.llm.sentencepiece_codec import Codec, encode_documents
 from txnflow.llm.token_counts import count_tokens
 from txnflow.llm.vector_search import top_inner_products
 
@@ -128,3 +128,9 @@ def test_vector_search(spark):
     assert sorted(tuple(r) for r in top_inner_products(table, shard_rows=200).collect()) == expected
 
 
+def test_sentencepiece_ids_stay_right_when_the_memo_is_emptied():
+    path = tokenizer_file("piece_bpe_32k.model")
+    codec, library = Codec(path, memo_words=3), sentencepiece.SentencePieceProcessor(model_file=path)
+    for text in ("one two three four", "four five one", "A one B", "one"):
+        ids = library.encode(text)
+        assert codec.encode(text)[0] == b"".join(i.to_bytes(4, "little") for i in ids)

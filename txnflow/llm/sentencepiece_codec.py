@@ -117,8 +117,6 @@ class Codec:
         return text.split(" ")
 
     def learn(self, new: list[str]) -> None:
-        if len(self.memo) > self.memo_words:
-            self.memo.clear()
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         expected = self.library.encode(new, num_threads=1)
         decoded = self.tokenizer.decode_batch(expected, skip_special_tokens=False)
@@ -132,6 +130,9 @@ class Codec:
         if not text:
             return b"", True, True
         parts = self.parts(text)
+        # Emptied only between texts: a text's known words must stay until it is put together.
+        if len(self.memo) > self.memo_words:
+            self.memo.clear()
         if new := list(set(parts).difference(self.memo)):
             self.learn(new)
         ids, same, back = zip(*map(self.memo.__getitem__, parts))
