@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnflow.operators.merge import written_once
+
 
 def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descending: bool = True,
                    partitions: int | None = None) -> DataFrame:
     """Add `cum_<v>` = sum of `v` over all rows up to and including this one in `order_col` order.
 
-    `order_col` must be unique. Rows are range-partitioned on the order, each
-    range computes local running sums, and the totals of earlier ranges (one
+    `order_col` must be unique. Rows are range-partitioned on the order and
+    written once with their range's number, as a second partitioning could
+    draw other bounds from its sample. Each range computes local running sums, and the totals of earlier ranges (one
     row per range, a bounded table) are added back. A plain
     `Window.orderBy(...)` would move every row into one task instead.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    ranged = written_once(df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
