@@ -8,8 +8,10 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from txnflow.llm import repeats
 from txnflow.llm.exact_dedup import drop_copies, mark_copies
 from txnflow.llm.jaccard_join import group_similar, keep_one_of_similar
 from txnflow.llm.line_dedup import drop_repeated_lines
@@ -91,6 +93,23 @@ def test_repeated_passages(spark, texts):
     assert {r[0]: tuple(r[1:]) for r in got} == expected
 
 
+@pytest.fixture
+def small_sends(monkeypatch):
+    """Entries leave after every part of a text, and long texts come in many parts."""
+    monkeypatch.setattr(repeats, "ENTRIES_PER_SEND", 1)
+    monkeypatch.setattr(repeats, "TOKENS_PER_STEP", 100)
+    cloudpickle.register_pickle_by_value(repeats)  # else workers import the module with its own values
+    yield
+    cloudpickle.unregister_pickle_by_value(repeats)
+
+
+@pytest.mark.parametrize("check", [test_repeated_bytes, test_repeated_passages])
+def test_repeats_of_a_text_sent_in_parts(spark, texts, small_sends, check):
+    rng = random.Random(5)
+    long = [" ".join(f"v{rng.randrange(10**6)}" for _ in range(900)) for _ in range(2)]
+    check(spark, [*texts, (1000, " ".join(long)), (1001, " ".join(reversed(long)))])
+
+
 def test_similar_documents(spark, texts):
     sets = {}
     for doc_id, text in texts:

@@ -76,6 +76,13 @@ def unpack(blob: bytes, kinds: dict[str, str]) -> Columns:
     return out
 
 
+def spans_of(findings: list[bytes] | None) -> Columns:
+    """What several senders found in one text, in order; rows with the same text may have found the same."""
+    runs = join_columns([unpack(b, SPAN) for b in findings or ()], SPAN)
+    _, rows = np.unique(runs["first"].astype("u8") << np.uint64(8) | runs["length"], return_index=True)
+    return pick(runs, rows)
+
+
 def join_columns(parts: list[Columns], kinds: dict[str, str]) -> Columns:
     return {k: np.concatenate([p[k] for p in parts]) if parts else np.empty(0, kind) for k, kind in kinds.items()}
 
@@ -158,7 +165,10 @@ def send(parts: Iterator[Columns], rule: Rule, buckets: int, anchors: bool) -> I
 
 
 def find(sent: DataFrame, rule: Rule, anchors: bool) -> DataFrame:
-    """Settle each bucket, then gather per sender what was found: one row per document with findings."""
+    """Settle each bucket, then gather per sender what was found: one row per sender and document with findings.
+
+    A document whose entries left in several sends has several rows.
+    """
 
     def settle(table: pa.Table) -> pa.Table:
         blobs = [unpack(b.as_py(), ENTRY) for b in table["entries"]]
@@ -242,7 +252,7 @@ def open_runs_of(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[
         while row < len(batch):
             to = max(row + 1, int(np.searchsorted(at, at[row] + TOKENS_PER_STEP, "right")) - 1)
             codes, starts = tokens.codes(batch["content"].slice(row, to - row))
-            parts = [unpack(b.as_py(), SPAN) for b in batch["open"].slice(row, to - row)]
+            parts = [spans_of(b.as_py()) for b in batch["open"].slice(row, to - row)]
             text = np.repeat(np.arange(to - row), [len(p["first"]) for p in parts])
             runs = join_columns(parts, SPAN)
             runs |= {"doc": ids[row + text], "tag": tags[row + text], "begin": starts[text], "end": starts[text + 1]}
@@ -290,12 +300,12 @@ def spread(runs: Columns) -> np.ndarray:
     return np.repeat(runs["first"].astype("int64") - before, length) + np.arange(length.sum())
 
 
-def covered_tokens(size: int, window: int, *findings: bytes | None) -> np.ndarray:
+def covered_tokens(size: int, window: int, *findings: list[bytes] | None) -> np.ndarray:
     """Which of a text's tokens lie in a repeated window."""
     change = np.zeros(size + 1, "int64")
-    for blob in findings:
-        if blob:
-            runs = unpack(blob, SPAN)
+    for blobs in findings:
+        if blobs:
+            runs = spans_of(blobs)
             first = runs["first"].astype("int64")
             np.add.at(change, first, 1)
             np.add.at(change, first + runs["length"] + window - 1, -1)
@@ -328,15 +338,17 @@ def remove_repeats(docs: DataFrame, words: bool, window: int, gram: int, earlier
     settled = store(find(runs, rule, True), "repeated-runs")
     by_text = ["doc_id", "tag"]
 
+    def by_document(found: DataFrame, column: str, name: str) -> DataFrame:
+        return found.where(F.length(column) > 0).groupBy(by_text).agg(F.collect_set(column).alias(name))
+
     def with_open(found: DataFrame, column: str) -> DataFrame:
-        return named.join(found.where(F.length(column) > 0).groupBy(by_text).agg(F.first(column).alias("open")), by_text) \
-            .select("doc_id", "tag", "content", "open")
+        return named.join(by_document(found, column, "open"), by_text).select("doc_id", "tag", "content", "open")
 
     halves = with_open(settled, "open").mapInArrow(
         lambda it: send(longer_anchors_of(it, tokens, window, gram), Rule(False), buckets, False), SENT)
     windows = with_open(find(halves, Rule(False), False), "covered").mapInArrow(
         lambda it: send(open_windows_of(it, tokens, window), rule, buckets, False), SENT)
-    late = find(windows, rule, False).groupBy(by_text).agg(F.first("covered").alias("late"))
+    late = by_document(find(windows, rule, False), "covered", "late")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -350,7 +362,7 @@ def remove_repeats(docs: DataFrame, words: bool, window: int, gram: int, earlier
 
     reported = to_arrow_schema(StructType.fromDDL(schema))
     out = StructType([StructField("row", named.schema["row"].dataType), *StructType.fromDDL(schema)])
-    judged = named.join(settled.groupBy(by_text).agg(F.first("covered").alias("covered")), by_text, "left").join(late, by_text, "left") \
+    judged = named.join(by_document(settled, "covered", "covered"), by_text, "left").join(late, by_text, "left") \
         .select("row", "content", "covered", "late").mapInArrow(apply, out)
     return judged if carried else judged.withColumnRenamed("row", "doc_id")
 
