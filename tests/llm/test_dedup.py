@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from txnflow.llm import repeats
+from txnflow.llm import jaccard_join, repeats
 from txnflow.llm.exact_dedup import drop_copies, mark_copies
 from txnflow.llm.jaccard_join import group_similar, keep_one_of_similar
 from txnflow.llm.line_dedup import drop_repeated_lines
@@ -125,6 +127,30 @@ def test_similar_documents(spark, texts):
     assert {r[0]: tuple(r[1:]) for r in got} == {d: (len(s), component[d]) for d, s in sets.items()}
 
 
+def test_similar_documents_in_blocks(spark, texts, monkeypatch):
+    """Groups larger than a block are compared in parts, with the same result."""
+    for name, value in (("BLOCK", 4), ("PAIRS_AT_ONCE", 3), ("PAIRS_PER_TURN", 20)):
+        monkeypatch.setattr(jaccard_join, name, value)
+    cloudpickle.register_pickle_by_value(jaccard_join)  # else workers import the module with its own values
+    try:
+        near = [" ".join(f"u{i}" for i in range(60) if i != gap) for gap in range(0, 60, 3)]
+        test_similar_documents(spark, [*texts, *enumerate(near, 1000)])
+    finally:
+        cloudpickle.unregister_pickle_by_value(jaccard_join)
+
+
+def test_near_copies_are_linked_without_holding_all_pairs():
+    n = 5000  # 12.5 million close pairs
+    sketch = np.zeros((n, 32), "u8")
+    sketch[np.arange(n), np.arange(n) % 32] = 1 + np.arange(n) // 32
+    tracemalloc.start()
+    links = jaccard_join.choose_links(sketch, np.full(n, 1000), np.arange(n), np.empty(0, "int64"), 80, range(n), range(n), 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links.shape == (2, n - 1)
+    assert peak < 150e6
+
+
 def test_repeated_lines(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "a\nb"), (4, "q\nq\nq\nq"), (5, None), (None, "a\nb\nc")]
     got = {r["doc_id"]: tuple(r[1:]) for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ SIGNATURE = {"doc": "i8", "key": "u8"}
 SKETCH_BITS = 2048
 SIGNATURES_PER_SEND = 1_500_000
 TEXT_PER_BUCKET = 8_000_000
-BLOCK = 2048
+BLOCK = 8192
+PAIRS_AT_ONCE = 1 << 18
+PAIRS_PER_TURN = 1 << 16
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -189,66 +193,134 @@ def meet(signed: DataFrame) -> DataFrame:
     return signed.groupBy("bucket").applyInArrow(run, "meeting long, doc_id long")
 
 
-def close_pairs(sketch: np.ndarray, size: np.ndarray, percent: int, rows: range, columns: range) -> Iterator[np.ndarray]:
-    """(row, column, sketch distance, largest distance allowed) of pairs whose sketches allow the similarity."""
+def close_pairs(sketch: np.ndarray, size: np.ndarray, group: np.ndarray, percent: int, rows: range, columns: range) -> Iterator[np.ndarray]:
+    """(row, column, sketch distance, largest distance allowed) of pairs whose sketches allow the similarity,
+    at least PAIRS_AT_ONCE at a time. Pairs that lie in one group when their row is reached are left out."""
+    held, n = [], 0
     for a in rows:
         b = np.arange(max(columns.start, a + 1), columns.stop)
+        b = b[group[b] != group[a]]
         allowed = (size[a] + size[b]) * (100 - percent) // (100 + percent)
         distance = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype="int64")
         near = (distance <= allowed) & (np.minimum(size[a], size[b]) * 100 >= percent * np.maximum(size[a], size[b]))
         if near.any():
-            yield np.stack([np.full(near.sum(), a), b[near], distance[near], allowed[near]])
+            held.append(np.stack([np.full(near.sum(), a), b[near], distance[near], allowed[near]]))
+            n += held[-1].shape[1]
+        if n >= PAIRS_AT_ONCE:
+            yield np.concatenate(held, axis=1)
+            held, n = [], 0
+    if held:
+        yield np.concatenate(held, axis=1)
 
 
-def choose_links(component: np.ndarray, pairs: np.ndarray, rejected: set[tuple[int, int]], ids: np.ndarray) -> list[tuple[int, int]]:
-    """The pairs to compare in full: those that connect what is not connected yet, closest first.
-
-    A pair well within the limit is expected to hold, so it stands for all
-    others between its two sides; a borderline pair stands only for itself.
-    Should an expected pair fail, the next round offers its substitutes.
-    """
-    root = {c: c for c in component.tolist()}
+def join_groups(group: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join groups, in place, by the pairs that are expected to hold, closest first: those pairs, and borderline ones."""
+    labels, at = np.unique(group, return_inverse=True)
+    root = list(range(len(labels)))
 
     def find(x: int) -> int:
         while root[x] != x:
             root[x] = x = root[root[x]]
         return x
 
-    chosen = []
-    for a, b, distance, allowed in pairs[:, np.argsort(pairs[2], kind="stable")].T.tolist():
-        pair = (int(ids[a]), int(ids[b]))
-        left, right = find(int(component[a])), find(int(component[b]))
-        if left != right and pair not in rejected:
-            chosen.append(pair)
-            # The sketch hides about distance^2 / bits differences.
-            if distance + 2 * distance * distance / SKETCH_BITS + 2 <= allowed:
-                root[right] = left
-    return chosen
+    order = np.argsort(pairs[2], kind="stable")
+    pairs = pairs[:, order]
+    # The sketch hides about distance^2 / bits differences.
+    expected = pairs[2] + 2 * pairs[2] * pairs[2] / SKETCH_BITS + 2 <= pairs[3]
+    sure = pairs[:2, expected]
+    joins = np.zeros(sure.shape[1], bool)
+    for n, (a, b) in enumerate(at[sure].T.tolist()):
+        left, right = find(a), find(b)
+        if left != right:
+            joins[n] = True
+            root[right] = left
+    group[:] = labels[[find(x) for x in range(len(labels))]][at]
+    return sure[:, joins], pairs[:2, ~expected]
+
+
+def choose_links(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, rejected: np.ndarray, percent: int,
+                 rows: range, columns: range, borderline: int) -> np.ndarray:
+    """The pairs (row, column) to compare in full: those that connect what is not connected yet.
+
+    A pair well within the limit is expected to hold, so it stands for all
+    others between its two sides; a borderline pair stands only for itself.
+    Should an expected pair fail, the next turn offers its substitutes. With
+    more than `borderline` such pairs found, the rest waits for the next turn.
+    `rejected` holds row * number of rows + column of pairs that failed, sorted.
+    """
+    group, chosen, doubtful = component.copy(), [], np.empty((2, 0), "int64")
+    for pairs in close_pairs(sketch, size, group, percent, rows, columns):
+        if len(rejected):
+            key = pairs[0] * len(group) + pairs[1]
+            pairs = pairs[:, rejected[np.minimum(np.searchsorted(rejected, key), len(rejected) - 1)] != key]
+        sure, more = join_groups(group, pairs)
+        chosen.append(sure)
+        doubtful = np.concatenate([doubtful, more], axis=1)
+        doubtful = doubtful[:, group[doubtful[0]] != group[doubtful[1]]]
+        if doubtful.shape[1] > borderline:
+            break
+    return np.concatenate([*chosen, doubtful], axis=1)
 
 
-def candidates(members: DataFrame, percent: int, tasks: int) -> DataFrame:
-    """Pairs to compare among (meeting, doc_id, component, n_shingles, sketch, rejected) rows."""
+def rejected_pairs(ids: np.ndarray, partners: pa.ChunkedArray) -> np.ndarray:
+    """Failed pairs among `ids` in the form `choose_links` takes, from each one's list of partners."""
+    owner = np.repeat(np.arange(len(ids)), pc.fill_null(pc.list_value_length(partners), 0).to_numpy())
+    other = pc.list_flatten(partners).to_numpy()
+    order = np.argsort(ids)
+    at = order[np.minimum(np.searchsorted(ids, other, sorter=order), len(ids) - 1)]
+    owner, at = owner[ids[at] == other], at[ids[at] == other]
+    return np.sort(np.minimum(owner, at) * len(ids) + np.maximum(owner, at))
+
+
+def in_blocks(members: DataFrame, large: DataFrame | None, turn: int, tasks: int) -> DataFrame:
+    """The members with `task` and `block`; those of `large` meetings (meeting, blocks) are dealt out in blocks.
+
+    In the first two turns each block is a meeting of its own, with other
+    members each time. That connects a group of near copies without looking at
+    all its pairs. Where a large meeting is not connected by then, every two of
+    its blocks meet, each two in a task of their own.
+    """
+    shared = F.pmod(F.xxhash64("meeting"), F.lit(tasks))
+    if large is None:
+        return members.withColumns({"task": shared, "block": F.lit(0).cast("long")})
+    known = members.join(F.broadcast(large), "meeting", "left")
+    small = known.where("blocks IS NULL").withColumns({"task": shared, "block": F.lit(0).cast("long")})
+    dealt = known.where("blocks IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks"))
+    if turn < 2:
+        dealt = dealt.withColumn("other", F.col("block"))
+    else:
+        apart = dealt.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        dealt = dealt.join(F.broadcast(apart.select("meeting")), "meeting", "left_semi") \
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("meeting", F.xxhash64("meeting", F.least("block", "other"), F.greatest("block", "other"))) \
+        .withColumn("task", F.col("meeting"))
+    return small.unionByName(dealt.drop("other")).drop("blocks")
+
+
+def candidates(members: DataFrame, percent: int, borderline: int) -> DataFrame:
+    """Pairs to compare among (task, meeting, block, doc_id, component, n_shingles, sketch, rejected) rows.
+
+    Where a meeting has two blocks, only pairs between them count.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        meeting = table["meeting"].to_numpy()
-        order = np.lexsort((table["doc_id"].to_numpy(), meeting))
+        order = np.lexsort([table[c].to_numpy() for c in ("doc_id", "block", "meeting")])
         table = table.take(pa.array(order))
-        meeting, ids, component, size = (table[c].to_numpy() for c in ("meeting", "doc_id", "component", "n_shingles"))
+        meeting, block, ids, component, size = (table[c].to_numpy() for c in ("meeting", "block", "doc_id", "component", "n_shingles"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), "u8").reshape(len(ids), -1)
         at = np.flatnonzero(np.diff(meeting, prepend=meeting[:1] - 1))
-        out: set[tuple[int, int]] = set()
+        out = [np.empty((2, 0), "int64")]
         for a, b in zip(at, [*at[1:], len(ids)]):
             if (component[a:b] == component[a]).all():
                 continue
-            found = list(close_pairs(sketch[a:b], size[a:b], percent, range(b - a), range(b - a)))
-            if found:
-                rejected = {(int(ids[a + i]), x) for i, r in enumerate(table["rejected"][a:b].to_pylist()) for x in r or ()}
-                out.update(choose_links(component[a:b], np.concatenate(found, axis=1), rejected, ids[a:b]))
-        pairs = np.array(sorted(out), "int64").reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            first = int(np.searchsorted(block[a:b], block[a], "right"))
+            rows, columns = (range(first), range(first, b - a)) if first < b - a else (range(b - a), range(b - a))
+            rejected = rejected_pairs(ids[a:b], table["rejected"].slice(a, b - a))
+            out.append(ids[a:b][choose_links(sketch[a:b], size[a:b], component[a:b], rejected, percent, rows, columns, borderline)])
+        pairs = np.sort(np.concatenate(out, axis=1), axis=0)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    return members.withColumn("task", F.pmod(F.xxhash64("meeting"), F.lit(tasks))).groupBy("task") \
-        .applyInArrow(run, "a long, b long").distinct()
+    return members.groupBy("task").applyInArrow(run, "a long, b long").distinct()
 
 
 def compare(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -292,9 +364,13 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         .groupBy("meeting", "component").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     meetings = store(meetings.withColumnRenamed("component", "doc_id"), "shared-signatures")
 
+    large = store(meetings.groupBy("meeting").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"), "large-meetings")
+    if large.isEmpty():
+        large = None
+
     compared = None
     components = None
-    while True:
+    for turn in count():
         members = meetings
         if compared is None:
             members = members.withColumn("component", F.col("doc_id")).withColumn("rejected", F.lit(None).cast("array<long>"))
@@ -302,9 +378,11 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             failed = compared.where("NOT linked").groupBy(F.col("a").alias("doc_id")).agg(F.collect_list("b").alias("rejected"))
             members = members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")) \
                 .join(failed, "doc_id", "left")
-        new = store(candidates(members, percent, buckets), "pairs")
+        new = store(candidates(in_blocks(members, large, turn, buckets), percent, PAIRS_PER_TURN << min(turn, 5)), "pairs")
         if new.isEmpty():
-            break
+            if large is None or turn > 1:
+                break
+            continue
         result = compare(new, named, words, percent)
         compared = store(result if compared is None else compared.unionByName(result), "compared-pairs")
         tables = TableStore(spark, new_run_dir(spark, "similar"))
