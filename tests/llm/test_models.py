@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from txnflow.llm.lexicon import FuzzyLexicon
 from txnflow.llm.packing import SequencePlan, pack_documents
 from txnflow.llm.queries import tokenizer_file, toxicity_scores
-from txnflow.llm.sentencepiece_codec import Codec, encode_documents
+from txnflow.llm.sentencepiece_codec import Codec, check_encoding, decode_documents, encode_documents
 from txnflow.llm.token_counts import count_tokens
 from txnflow.llm.vector_search import top_inner_products
 
@@ -39,12 +39,20 @@ def test_token_counts(docs):
 
 def test_sentencepiece_parity_and_round_trip(docs):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
-    for r in encode_documents(docs, tokenizer_file("piece_bpe_32k.model")).collect():
+    for r in check_encoding(docs, tokenizer_file("piece_bpe_32k.model")).collect():
         ids = library.encode(ODD[r["doc_id"]] or "")
         assert (r["n_tokens"], r["ids_crc32"]) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
         assert r["parity"] and r["round_trip"]
 
 
+def test_sentencepiece_ids_are_returned_and_decoded(docs):
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    encoded = encode_documents(docs, path)
+    assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == {i: library.encode(t or "") for i, t in enumerate(ODD)}
+    assert {r["doc_id"]: r["text"] for r in decode_documents(encoded, path).collect()} == {i: (t or "").replace("▁", " ") for i, t in enumerate(ODD)}
+
+
 def test_packing_places_every_token_once(docs):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     rows = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=100).collect()

@@ -12,7 +12,7 @@ from txnflow.llm.jaccard_join import group_similar
 from txnflow.llm.line_dedup import drop_repeated_lines
 from txnflow.llm.packing import pack_documents
 from txnflow.llm.repeats import remove_repeated_bytes, remove_repeated_passages
-from txnflow.llm.sentencepiece_codec import encode_documents
+from txnflow.llm.sentencepiece_codec import check_encoding
 from txnflow.llm.texts import read_documents
 from txnflow.llm.token_counts import count_tokens
 from txnflow.llm.toxicity import score_toxicity
@@ -70,5 +70,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, checked for parity and for their way back."""
-    return encode_documents(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    """Count and checksum of each document's SentencePiece ids, checked for parity and for their way back."""
+    return check_encoding(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))

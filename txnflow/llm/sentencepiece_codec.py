@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -90,7 +91,7 @@ class SentencePieceModel:
 
 
 class Codec:
-    """Encodes and decodes texts; each distinct word is encoded, decoded and compared with the
+    """Encodes and decodes texts; each distinct word is encoded and compared with the
     sentencepiece library once while it stays in a memo of at most `memo_words`.
 
     Where no piece reaches from a word into the next blank, a text's ids are
@@ -105,7 +106,7 @@ class Codec:
         joined = any(re.search(f"[^{MARK}]{MARK}", p) for p, _, _ in self.model.pieces)
         self.by_word = self.model.dummy_prefix and not joined and not self.model.charsmap and not self.model.squeeze_blanks
         self.memo_words = memo_words
-        self.memo: dict[str, tuple[bytes, bool, bool]] = {}
+        self.memo: dict[str, tuple[bytes, bool]] = {}
 
     def parts(self, text: str) -> list[str]:
         """Words without the blank before them; further blanks stay with the word after them."""
@@ -119,24 +120,27 @@ class Codec:
     def learn(self, new: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         expected = self.library.encode(new, num_threads=1)
-        decoded = self.tokenizer.decode_batch(expected, skip_special_tokens=False)
-        for part, ids, right, back in zip(new, encoded, expected, decoded):
+        for part, ids, right in zip(new, encoded, expected):
             if not part and self.by_word:  # a blank at the end of a text
                 ids = right = [self.library.piece_to_id(MARK)]
-            self.memo[part] = struct.pack(f"<{len(right)}I", *right), ids == right, back == part.replace(MARK, " ")
+            self.memo[part] = struct.pack(f"<{len(right)}I", *right), ids == right
 
-    def encode(self, text: str) -> tuple[bytes, bool, bool]:
-        """Packed little-endian ids, whether both libraries agree on them, whether they decode to the text."""
+    def encode(self, text: str) -> tuple[bytes, bool]:
+        """Packed little-endian ids, and whether both libraries agree on them."""
         if not text:
-            return b"", True, True
+            return b"", True
         parts = self.parts(text)
         # Emptied only between texts: a text's known words must stay until it is put together.
         if len(self.memo) > self.memo_words:
             self.memo.clear()
         if new := list(set(parts).difference(self.memo)):
             self.learn(new)
-        ids, same, back = zip(*map(self.memo.__getitem__, parts))
-        return b"".join(ids), all(same), all(back)
+        ids, same = zip(*map(self.memo.__getitem__, parts))
+        return b"".join(ids), all(same)
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        """The texts of some lists of ids."""
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
 @lru_cache(maxsize=1)
@@ -145,24 +149,61 @@ def _codec(path: str) -> Codec:
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """One row per document: doc_id, n_tokens, ids_crc32, parity, round_trip.
+    """One row per document: doc_id, ids, parity.
 
-    The ids are the sentencepiece library's, without begin and end;
-    ids_crc32 is over them as little-endian 32-bit numbers. `parity` tells
-    whether the rebuilt tokenizer gives the same ids for every word,
-    `round_trip` whether decoding them gives the text back (with the blank
-    mark as a blank). Null and empty texts have no tokens. `model_file` must
-    be readable on every executor.
+    The ids are the sentencepiece library's, without begin and end; `parity`
+    tells whether the rebuilt tokenizer gives the same ids for every word. Null
+    and empty texts have no ids. `model_file` must be readable on every executor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_file)
         for batch in batches:
-            rows = [codec.encode(t.as_py()) for t in batch["content"]]
+            ids, same = zip(*(codec.encode(t.as_py()) for t in batch["content"])) if len(batch) else ((), ())
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(same, pa.bool_())], ["doc_id", "ids", "parity"])
+
+    return _contents(docs).mapInArrow(run, "doc_id long, ids array<int>, parity boolean")
+
+
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """One row per row of `encoded` (doc_id, ids): doc_id, text. Blank marks come back as blanks, null ids as null."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model_file)
+        for batch in batches:
+            texts = codec.decode([i or [] for i in batch["ids"].to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(r[0]) // 4 for r in rows], pa.int64()), pa.array([zlib.crc32(r[0]) for r in rows], pa.int64()),
-                 pa.array([r[1] for r in rows], pa.bool_()), pa.array([r[2] for r in rows], pa.bool_())],
-                ["doc_id", "n_tokens", "ids_crc32", "parity", "round_trip"])
+                [batch["doc_id"], pa.array(texts, pa.string(), mask=batch["ids"].is_null().to_numpy(zero_copy_only=False))], ["doc_id", "text"])
+
+    return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(run, "doc_id long, text string")
+
+
+def check_encoding(docs: DataFrame, model_file: str) -> DataFrame:
+    """One row per document: doc_id, n_tokens, ids_crc32, parity, round_trip.
+
+    Encodes as `encode_documents` and decodes as `decode_documents`, in one
+    pass. ids_crc32 is over the ids as little-endian 32-bit numbers;
+    `round_trip` tells whether the whole text comes back (with the blank mark
+    as a blank).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model_file)
+        for batch in batches:
+            rows = []
+            for text in batch["content"].to_pylist():
+                ids, same = codec.encode(text)
+                back = codec.decode([np.frombuffer(ids, "<u4").tolist()])[0]
+                rows.append((len(ids) // 4, zlib.crc32(ids), same, back == text.replace(MARK, " ")))
+            columns = zip(*rows) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types))], names)
+
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
+    names = ["doc_id", "n_tokens", "ids_crc32", "parity", "round_trip"]
+    return _contents(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, parity boolean, round_trip boolean")
+
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("content")) \
-        .mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, parity boolean, round_trip boolean")
+def _contents(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("content"))
