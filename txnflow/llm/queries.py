@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.exact_dedup import mark_copies
+from txnflow.llm.importance_sampling import draw_like_target
 from txnflow.llm.jaccard_join import group_similar
 from txnflow.llm.line_dedup import drop_repeated_lines
 from txnflow.llm.packing import pack_documents
@@ -17,6 +18,7 @@ from txnflow.llm.texts import read_documents
 from txnflow.llm.token_counts import count_tokens
 from txnflow.llm.toxicity import score_toxicity
 from txnflow.llm.vector_search import top_inner_products
+from txnflow.llm.window_filling import fill_sequences
 
 
 def tokenizer_file(name: str) -> str:
@@ -72,3 +74,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and checksum of each document's SentencePiece ids, checked for parity and for their way back."""
     return check_encoding(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents drawn for likeness to the benchmark texts."""
+    return draw_like_target(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet"))
+
+
+def filled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 4,096 tokens without padding."""
+    filled = fill_sequences(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), capacity=4096)
+    return filled.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
