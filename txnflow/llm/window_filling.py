@@ -8,6 +8,7 @@ go to sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -121,9 +122,32 @@ def fill_windows(pieces: list[Piece], sizes: list[int], first_sequence: int) ->
     return placed, left
 
 
+# ASCII signs that stand on their own after a word; the apostrophe can start a contraction.
+SIGNS = string.punctuation.replace("'", "")
+
+
+class StemEncoder(WordEncoder):
+    """Remembers the parts of words too: many new words are known ones with other signs after them."""
+
+    def word(self, word: str) -> bytes:
+        stem = word.rstrip(SIGNS)
+        if stem.isalpha():
+            return self.part(stem) + self.part(word[len(stem):]) if len(stem) < len(word) else self.merged(stem)
+        return b"".join(map(self.part, self.pieces(word)))
+
+    def part(self, part: str) -> bytes:
+        ids = self.memo.get(part)
+        if ids is None:
+            ids = self.memo[part] = self.merged(part)
+        return ids
+
+    def merged(self, part: str) -> bytes:
+        return pack_ids([t.id for t in self.merge(part)] if part.isascii() and part.isprintable() else self.piece_ids(part))
+
+
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str) -> StemEncoder:
+    return StemEncoder(path)
 
 
 def fill_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
