@@ -9,6 +9,7 @@ go to sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -129,21 +130,37 @@ SIGNS = string.punctuation.replace("'", "")
 class StemEncoder(WordEncoder):
     """Remembers the parts of words too: many new words are known ones with other signs after them."""
 
-    def word(self, word: str) -> bytes:
+    def __init__(self, path: str, memo_words: int = 700_000):
+        super().__init__(path, memo_words)
+        self.memo = KnownParts(self)
+
+    def encode(self, text: str) -> bytes:
+        if self.needs_library(text):
+            return pack_ids(self.library_ids(text))
+        if len(self.memo) > self.memo_words:
+            self.memo.clear()
+        return b"".join(map(self.memo.__getitem__, unicodedata.normalize("NFC", text).lower().split()))
+
+
+class KnownParts(dict):
+    """Ids by word or part of a word, worked out when first asked for."""
+
+    def __init__(self, encoder: StemEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(SIGNS)
-        if stem.isalpha():
-            return self.part(stem) + self.part(word[len(stem):]) if len(stem) < len(word) else self.merged(stem)
-        return b"".join(map(self.part, self.pieces(word)))
-
-    def part(self, part: str) -> bytes:
-        ids = self.memo.get(part)
-        if ids is None:
-            ids = self.memo[part] = self.merged(part)
+        parts = [stem, word[len(stem):]] if stem.isalpha() and len(stem) < len(word) else self.encoder.pieces(word)
+        if len(parts) != 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        elif word.isascii() and word.isprintable():
+            ids = pack_ids([t.id for t in self.encoder.merge(parts[0])])
+        else:
+            ids = pack_ids(self.encoder.piece_ids(parts[0]))
+        self[word] = ids
         return ids
 
-    def merged(self, part: str) -> bytes:
-        return pack_ids([t.id for t in self.merge(part)] if part.isascii() and part.isprintable() else self.piece_ids(part))
-
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> StemEncoder:
