@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.columns import calendar_key, classify_outcome, is_true, surrogate_key, type_code
@@ -17,14 +17,22 @@ def event_key():
                          "transaction_amount")
 
 
+def is_suspicious() -> Column:
+    """Confirmed as fraud or flagged by the live rule; a NULL flag is not true."""
+    return is_true("is_fraud") | is_true("is_flagged_fraud")
+
+
+def is_clean() -> Column:
+    """Both flags false; NULL, and so not true, when a flag is NULL and the other one is not true."""
+    return ~F.col("is_fraud") & ~F.col("is_flagged_fraud")
+
+
 def suspicious_rows(stg: DataFrame) -> DataFrame:
-    """Rows confirmed as fraud or flagged by the live rule; a NULL flag is not true."""
-    return stg.where(is_true("is_fraud") | is_true("is_flagged_fraud"))
+    return stg.where(is_suspicious())
 
 
 def clean_rows(stg: DataFrame) -> DataFrame:
-    """Rows with both flags false; a NULL flag excludes the row."""
-    return stg.where(~F.col("is_fraud") & ~F.col("is_flagged_fraud"))
+    return stg.where(is_clean())
 
 
 def fct_fraud_events(stg: DataFrame, now: dt.datetime) -> DataFrame:
@@ -34,7 +42,12 @@ def fct_fraud_events(stg: DataFrame, now: dt.datetime) -> DataFrame:
     staged id, so a lookup against it returns the same value and is skipped.
     The date key is the calendar lookup computed in place, without a join.
     """
-    return suspicious_rows(stg).select(
+    return fraud_event_rows(suspicious_rows(stg), now)
+
+
+def fraud_event_rows(stg: DataFrame, now: dt.datetime) -> DataFrame:
+    """Staged rows in the columns of the fraud-event fact, whether they qualify or not."""
+    return stg.select(
         event_key().alias("fraud_event_id"),
         calendar_key("_ingestion_date").alias("date_key"),
         F.col("account_origin").alias("origin_account_id"),
@@ -56,7 +69,12 @@ def fct_fraud_events(stg: DataFrame, now: dt.datetime) -> DataFrame:
 
 def fct_balance_movements(stg: DataFrame, now: dt.datetime) -> DataFrame:
     """Balance-movement fact: one row per clean staged transaction."""
-    return clean_rows(stg).select(
+    return movement_rows(clean_rows(stg), now)
+
+
+def movement_rows(stg: DataFrame, now: dt.datetime) -> DataFrame:
+    """Staged rows in the columns of the movement fact, whether they qualify or not."""
+    return stg.select(
         event_key().alias("movement_id"),
         calendar_key("_ingestion_date").alias("date_key"),
         F.col("account_origin").alias("origin_account_id"),
