@@ -2,19 +2,23 @@
 
     python -m txnflow list
     python -m txnflow <job> <data_dir> [--out PATH] [--master local[8]] [--show N]
+    python -m txnflow load <root> --dataset NAME --table PATH [--format orc] [--master local[8]]
 
 The job's result is written as Parquet to --out, or shown (first N rows).
 Intermediate tables go under spark.checkpoint.dir, which the cluster or
---work must name.
+--work must name. `load` takes the files that wait under
+<root>/landing/incoming/<dataset>/ into a raw table.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from txnflow.jobs import analysis, checks, daily, fraud, history, incremental, landing, models
-from txnflow.session import build_session
+from txnflow.session import build_session, use_utc
+from txnflow.sources.raw_loads import RawTable, run_load
 
 MODULES = (models, analysis, checks, incremental, history, daily, landing, fraud)
 
@@ -38,7 +42,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master")
     parser.add_argument("--work", help="shared work folder, when the cluster sets none")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--dataset", help="load: the dataset whose files to take")
+    parser.add_argument("--table", help="load: folder of the raw table")
+    parser.add_argument("--format", default="parquet", help="load: storage format of the table")
     args = parser.parse_args(argv)
+    if args.job == "load":
+        if not (args.data_dir and args.dataset and args.table):
+            parser.error("load needs a root folder, --dataset and --table")
+        spark = build_session(args.master)
+        use_utc(spark)
+        table = RawTable(spark, args.table, args.format)
+        number = run_load(spark, args.data_dir, args.dataset, table, dt.datetime.now(dt.timezone.utc))
+        if number is None:
+            print("no files wait")
+        else:
+            table.log().where(f"load_no = {number}").orderBy("file_path").show(args.show, truncate=False)
+        return
     table = jobs()
     if args.job == "list":
         for name in sorted(table):
