@@ -16,11 +16,11 @@ import argparse
 import datetime as dt
 import inspect
 
-from txnflow.jobs import analysis, checks, daily, fraud, history, incremental, landing, models
+from txnflow.jobs import accounts, analysis, checks, daily, fraud, history, incremental, landing, models
 from txnflow.session import build_session, use_utc
 from txnflow.sources.raw_loads import RawTable, run_load
 
-MODULES = (models, analysis, checks, incremental, history, daily, landing, fraud)
+MODULES = (models, analysis, checks, incremental, history, daily, landing, fraud, accounts)
 
 
 def jobs() -> dict:

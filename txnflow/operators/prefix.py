@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.operators.merge import written_once
@@ -30,3 +30,23 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descend
     with_local = ranged.select("*", *[F.sum(v).over(local).alias(f"_l_{v}") for v in value_cols])
     out = with_local.join(F.broadcast(offsets), "_range")
     return out.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"cum_{v}") for v in value_cols])
+
+
+def running_totals_by_key(df: DataFrame, key: str, order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Add `values`, each summed over the rows of the same `key` up to and including this one.
+
+    `order` must tell all rows of a key apart. Rows are dealt out by ranges of
+    key and order, so a busy key spreads over many tasks; what each range adds
+    is carried on to the key's later ranges. Only keys that reach into a
+    further range have such a carry, at most one for each range.
+    """
+    ranged = written_once(df.repartitionByRange(F.col(key), *order).withColumn("_range", F.spark_partition_id()))
+    parts = ranged.groupBy(key, "_range").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(key, "_range", *[F.sum(f"_t_{n}").over(before).alias(f"_c_{n}") for n in values],
+                           F.lag("_range").over(Window.partitionBy(key).orderBy("_range")).alias("_earlier"))
+    carried = carried.where("_earlier IS NOT NULL").drop("_earlier")
+    local = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.select("*", *[F.sum(v).over(local).alias(f"_l_{n}") for n, v in values.items()])
+    return summed.join(carried, ["_range", key], "left").select(
+        *df.columns, *[(F.col(f"_l_{n}") + F.coalesce(f"_c_{n}", F.lit(0))).alias(n) for n in values])
