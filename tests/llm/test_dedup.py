@@ -157,6 +157,22 @@ def test_repeated_lines(spark):
     assert got == {1: (4, 0, "a\nb\nc\nd"), 2: (6, 4, "x\ny"), 3: (2, 0, "a\nb"), 4: (4, 3, "q"), 5: (1, 0, ""), None: (3, 3, "")}
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(n, "\n".join(rng.choices(["a", "b", "", "é c", "long " * 50], k=rng.randrange(12)))) for n in range(150)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        lines, covered = text.split("\n"), set()
+        for at in range(len(lines) - 2):
+            window = tuple(lines[at:at + 3])
+            if window in seen:
+                covered.update(range(at, at + 3))
+            seen.add(window)
+        expected[doc_id] = (len(lines), len(covered), "\n".join(line for n, line in enumerate(lines) if n not in covered))
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    assert {r["doc_id"]: tuple(r[1:]) for r in got.collect()} == expected
+
+
 @pytest.mark.parametrize("operator", [mark_copies, drop_copies, remove_repeated_bytes, remove_repeated_passages,
                                       group_similar, keep_one_of_similar, drop_repeated_lines])
 def test_empty_table(spark, operator):

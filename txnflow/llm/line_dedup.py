@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,22 @@ from txnflow.llm.texts import whole_text
 LINES = 3
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value worked out once a row, also where `use` asks for it again for each item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _window_keys(lines: Column) -> Column:
-    """Two hashes of every three consecutive lines, in order; none for shorter texts."""
-    last = F.size(lines) - (LINES - 1)
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice(lines, i, LINES)).alias("a"), F.hash(F.slice(lines, i, LINES)).alias("b")))
+    """Two hashes of every three consecutive lines, in order, from hashes of the lines; none for shorter texts."""
+    hashes = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b")))
+
+    def keys(line: Column) -> Column:
+        last = F.size(line) - (LINES - 1)
+        starts = F.when(last >= 1, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(F.xxhash64(*[F.get(line, i + n)["a"] for n in range(LINES)]).alias("a"),
+                                                      F.hash(*[F.get(line, i + n)["b"] for n in range(LINES)]).alias("b")))
+
+    return _once(hashes, keys)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -38,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.split("content", "\n")
     covered = F.flatten(F.transform("starts", lambda s: F.array(*(s + (i + 1) for i in range(LINES)))))
     stay = F.array_except(F.sequence(F.lit(1), F.size(lines)), covered)
-    kept = F.when(F.col("starts").isNull(), F.col("content")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i - 1)), "\n"))
+    kept = F.when(F.col("starts").isNull(), F.col("content")).otherwise(_once(lines, lambda line: F.array_join(F.transform(stay, lambda i: F.get(line, i - 1)), "\n")))
     removed = F.when(F.col("starts").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(stay))
     return rows.join(later, ident, "left").select(
         "doc_id", F.size(lines).cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"), kept.alias("kept"))

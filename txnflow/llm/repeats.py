@@ -46,8 +46,8 @@ FOUND = {"doc": "i8", "tag": "i4", "first": "u4", "length": "u1", "state": "u1"}
 SPAN = {"first": "u4", "length": "u1"}
 COVERED, OPEN = 1, 2
 
-ENTRIES_PER_SEND = 1_500_000
-TOKENS_PER_STEP = 1 << 20
+ENTRIES_PER_SEND = 300_000
+TOKENS_PER_STEP = 1 << 17
 CONTENTS_PER_ANCHOR = 8
 TEXT_PER_BUCKET = 8_000_000
 
