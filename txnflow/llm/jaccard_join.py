@@ -276,25 +276,35 @@ def in_blocks(members: DataFrame, large: DataFrame | None, turn: int, tasks: int
     """The members with `task` and `block`; those of `large` meetings (meeting, blocks) are dealt out in blocks.
 
     In the first two turns each block is a meeting of its own, with other
-    members each time. That connects a group of near copies without looking at
-    all its pairs. Where a large meeting is not connected by then, every two of
-    its blocks meet, each two in a task of their own.
+    members each time, and a document goes to its largest meeting only: near
+    copies have most of their meetings in common. That connects a large group
+    of them without looking at all its pairs. Later turns look at every large
+    meeting that is not connected by then. Its largest component is not
+    compared with itself; only the others meet all blocks.
     """
     shared = F.pmod(F.xxhash64("meeting"), F.lit(tasks))
     if large is None:
         return members.withColumns({"task": shared, "block": F.lit(0).cast("long")})
-    known = members.join(F.broadcast(large), "meeting", "left")
-    small = known.where("blocks IS NULL").withColumns({"task": shared, "block": F.lit(0).cast("long")})
-    dealt = known.where("blocks IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks"))
+    known = members.join(large, "meeting", "left")
+    small = known.where("blocks IS NULL").withColumns({"task": shared, "block": F.lit(0).cast("long")}).drop("blocks")
+    dealt = known.where("blocks IS NOT NULL")
     if turn < 2:
-        dealt = dealt.withColumn("other", F.col("block"))
+        rest = [c for c in dealt.columns if c not in ("doc_id", "meeting", "blocks")]
+        dealt = dealt.groupBy("doc_id").agg(F.max(F.struct("blocks", "meeting")).alias("at"), *[F.first(c).alias(c) for c in rest]) \
+            .select("doc_id", "at.*", *rest)
+        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks")).withColumn("other", F.col("block"))
     else:
-        apart = dealt.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        dealt = dealt.join(F.broadcast(apart.select("meeting")), "meeting", "left_semi") \
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        parts = dealt.groupBy("meeting", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("meeting").agg(
+            F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+        parts = parts.select("meeting", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+                             F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"))
+        inside, by_id = F.col("component") == F.col("main"), F.xxhash64("doc_id", F.lit(turn))
+        dealt = dealt.join(parts, "meeting") \
+            .withColumn("block", F.when(inside, F.col("others") + F.pmod(by_id, "mains")).otherwise(F.pmod(by_id, "others"))) \
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(inside, 0).otherwise(F.col("mains")))))
     dealt = dealt.withColumn("meeting", F.xxhash64("meeting", F.least("block", "other"), F.greatest("block", "other"))) \
         .withColumn("task", F.col("meeting"))
-    return small.unionByName(dealt.drop("other")).drop("blocks")
+    return small.unionByName(dealt.select(*small.columns))
 
 
 def candidates(members: DataFrame, percent: int, borderline: int) -> DataFrame:
