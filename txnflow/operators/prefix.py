@@ -1,4 +1,4 @@
-"""Exact running totals over a global order without a single-partition window."""
+"""Running totals and last known values over long orders, without one task that holds a whole order or a busy key."""
 
 from __future__ import annotations
 
@@ -50,3 +50,20 @@ def running_totals_by_key(df: DataFrame, key: str, order: list[Column], values:
     summed = ranged.select("*", *[F.sum(v).over(local).alias(f"_l_{n}") for n, v in values.items()])
     return summed.join(carried, ["_range", key], "left").select(
         *df.columns, *[(F.col(f"_l_{n}") + F.coalesce(f"_c_{n}", F.lit(0))).alias(n) for n in values])
+
+
+def carried_forward(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Fill `value` where it is NULL with the last one of the same `key` at or before the row's `time`.
+
+    A key has at most one value for each time. Rows are dealt out by ranges of
+    key and time, those of one moment by their content, and a key's last value
+    in a range is carried on to its later ranges.
+    """
+    order = [F.col(key), F.col(time).asc_nulls_first(), F.col(value).isNull()]
+    ranged = written_once(df.repartitionByRange(*order, F.xxhash64(*df.columns)).withColumn("_range", F.spark_partition_id()))
+    last = ranged.groupBy(key, "_range").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias("_last"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(key, "_range", F.last("_last", ignorenulls=True).over(before).alias("_carried")).where("_carried IS NOT NULL")
+    local = Window.partitionBy("_range", key).orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(local)).join(carried, ["_range", key], "left")
+    return filled.select(*[F.coalesce("_local", "_carried").alias(value) if c == value else F.col(c) for c in df.columns])
