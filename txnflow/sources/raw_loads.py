@@ -98,7 +98,8 @@ def write_load(spark: SparkSession, zone: FileArea, dataset: str, names: list[st
     log = files.select(F.lit(number).alias("load_no"), "file_path", ok.alias("accepted"),
                        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("loaded_rows", "quarantined_rows")],
                        F.concat(target, F.replace("file_path", F.lit(INCOMING), F.lit("")), "mark").alias("final_path"))
-    log.coalesce(1).write.mode("append").parquet(f"{table.path}/_log")
+    # One row per file. Unlike coalesce(1), this leaves the joins before it in tasks of their own.
+    log.repartition(1).write.mode("append").parquet(f"{table.path}/_log")
     parsed.unpersist()
 
 
