@@ -10,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from txnflow.plans.analytics import fraud_by_window
 from txnflow.schemas import EXPECTED_HEADER
 from txnflow.sources.raw_loads import RawTable, run_load
+from txnflow.streaming.sinks import EpochCommits
 
 NOW = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
@@ -37,3 +38,12 @@ def test_load_log_is_not_joined_in_one_task(spark, tmp_path, monkeypatch):
     table = RawTable(spark, str(tmp_path / "raw"))
     assert run_load(spark, str(tmp_path), "momo", table, NOW) == 1 and table.log().count() == 1
     assert plans["_log"].startswith("Repartition 1, true")
+
+
+def test_finished_micro_batches_are_noted_without_a_job(spark, tmp_path):
+    commits = EpochCommits(spark, str(tmp_path))
+    assert commits.last() is None
+    for epoch in (0, 1, 1):
+        commits.commit(epoch)
+    assert (commits.last(), commits.last(before=1), commits.last(before=0)) == (1, 0, None)
+    assert sorted(n for n in os.listdir(tmp_path / "_commits") if n[0] != ".") == ["00000000", "00000001"]
