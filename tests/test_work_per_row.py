@@ -8,7 +8,11 @@ import os
 from pyspark.sql.readwriter import DataFrameWriter
 
 from txnflow.plans.analytics import fraud_by_window
-from txnflow.schemas import EXPECTED_HEADER
+from txnflow.plans.balances import agg_account_balances
+from txnflow.plans.facts import fct_balance_movements
+from txnflow.plans.incremental import refresh_balances
+from txnflow.plans.staging import stage_transactions
+from txnflow.schemas import EXPECTED_HEADER, RAW_SCHEMA
 from txnflow.sources.raw_loads import RawTable, run_load
 from txnflow.streaming.sinks import EpochCommits
 
@@ -40,6 +44,20 @@ def test_load_log_is_not_joined_in_one_task(spark, tmp_path, monkeypatch):
     assert plans["_log"].startswith("Repartition 1, true")
 
 
+def test_batch_refresh_needs_only_the_changed_rows(spark):
+    def delivery(orig, amount, fraud):
+        return (1, "TRANSFER", amount, orig, 100.0, 100.0 - amount, "C9", 0.0, amount, fraud, 0, NOW.date(), NOW)
+
+    def staged(*rows):
+        return stage_transactions(spark.createDataFrame(rows, RAW_SCHEMA), NOW)
+
+    before = agg_account_balances(fct_balance_movements(staged(delivery("C1", 5.0, 0), delivery("C2", 6.0, 0)), NOW), NOW)
+    changed = staged(delivery("C1", 7.0, 0), delivery("C2", 6.0, 1))
+    balances = refresh_balances(before, None, None, changed, NOW, mode="batch")
+    assert {r["account_id"]: (float(r["total_debited"]), float(r["total_credited"])) for r in balances.collect()} == {
+        "C1": (7.0, 0.0), "C2": (6.0, 0.0), "C9": (0.0, 7.0)}
+
+
 def test_finished_micro_batches_are_noted_without_a_job(spark, tmp_path):
     commits = EpochCommits(spark, str(tmp_path))
     assert commits.last() is None
