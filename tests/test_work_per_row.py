@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql.readwriter import DataFrameWriter
 
+from txnflow.operators.merge import merge_columns
 from txnflow.plans.analytics import fraud_by_window
 from txnflow.plans.balances import agg_account_balances
 from txnflow.plans.facts import fct_balance_movements
@@ -44,6 +45,17 @@ def test_load_log_is_not_joined_in_one_task(spark, tmp_path, monkeypatch):
     assert plans["_log"].startswith("Repartition 1, true")
 
 
+def test_merge_reads_the_wide_rows_of_its_source_once(spark):
+    target = spark.createDataFrame([("a", 1, 1), ("b", 1, 1), (None, 1, 1)], "k string, first int, v int")
+    source = spark.createDataFrame([("b", 2, 2, "x"), ("c", 2, None, "y"), (None, 2, 2, "z")], "k string, first int, v int, added string")
+    merged = merge_columns(target, source, ["k"], frozen=["first"])
+    assert merged.columns == ["k", "first", "v", "added"]
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(
+        [("a", 1, 1, None), ("b", 1, 2, "x"), ("c", 2, None, "y"), (None, 1, 1, None), (None, 2, 2, "z")], key=str)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert sum("FileScan" in line and "added:" in line.split("ReadSchema")[1] for line in plan.splitlines()) == 1
+
+
 def test_batch_refresh_needs_only_the_changed_rows(spark):
     def delivery(orig, amount, fraud):
         return (1, "TRANSFER", amount, orig, 100.0, 100.0 - amount, "C9", 0.0, amount, fraud, 0, NOW.date(), NOW)
