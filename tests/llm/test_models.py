@@ -141,4 +141,19 @@ def test_sentencepiece_ids_stay_right_when_the_memo_is_emptied():
     codec, library = Codec(path, memo_words=3), sentencepiece.SentencePieceProcessor(model_file=path)
     for text in ("one two three four", "four five one", "A one B", "one"):
         ids = library.encode(text)
-        assert codec.encode(text)[0] == b"".join(i.to_bytes(4, "little") for i in ids)
+        assert codec.encode([text])[0][0] == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+def test_sentencepiece_libraries_get_new_words_in_few_calls(monkeypatch):
+    codec, calls = Codec(tokenizer_file("piece_bpe_32k.model")), []
+    both = codec.both
+    monkeypatch.setattr(codec, "both", lambda texts: calls.append(len(texts)) or both(texts))
+    texts = [f"made{n} up{n}  words{n} é{n}\U0001fae0 " for n in range(500)]
+    expected = codec.library.encode(texts)
+    assert codec.encode(texts) == [(struct.pack(f"<{len(i)}I", *i), True, True) for i in expected]
+    # 1,500 plain words in six groups; 500 with a further blank before them and the blank at the end by themselves.
+    assert calls == [6, 501]
+    # A word that the rebuilt tokenizer gets wrong is told apart from the others of its group.
+    wrong = codec.tokenizer.encode("other", add_special_tokens=False).ids
+    monkeypatch.setattr(codec, "both", lambda texts: ([wrong if "odd" in t else i for t, i in zip(texts, both(texts)[0])], both(texts)[1]))
+    assert [same for _, same, _ in codec.encode(["fine odd", "fine new"])] == [False, True]

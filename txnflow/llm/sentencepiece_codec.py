@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
+from txnflow.llm.rolling import in_steps
 from txnflow.llm.texts import whole_text
 
 MARK = "▁"  # stands for a blank in pieces
 NORMAL, UNIGRAM = 1, 1
+WORDS_PER_CALL = 256
 
 
 def read_message(data: bytes) -> dict[int, list]:
@@ -91,11 +93,13 @@ class SentencePieceModel:
 
 
 class Codec:
-    """Encodes and decodes texts; each distinct word is encoded and compared with the
-    sentencepiece library once while it stays in a memo of at most `memo_words`.
+    """Encodes and decodes texts; each distinct word is encoded, compared with the
+    sentencepiece library and decoded once while it stays in a memo, which is
+    emptied when it holds more than `memo_words`.
 
     Where no piece reaches from a word into the next blank, a text's ids are
-    its words' ids in a row. Other models take whole texts.
+    its words' ids in a row, and it comes back when all its words do. Other
+    models take whole texts.
     """
 
     def __init__(self, path: str, memo_words: int = 500_000):
@@ -106,7 +110,10 @@ class Codec:
         joined = any(re.search(f"[^{MARK}]{MARK}", p) for p, _, _ in self.model.pieces)
         self.by_word = self.model.dummy_prefix and not joined and not self.model.charsmap and not self.model.squeeze_blanks
         self.memo_words = memo_words
-        self.memo: dict[str, tuple[bytes, bool]] = {}
+        self.memo: dict[str, bytes] = {}
+        self.differing: set[str] = set()  # by the two libraries' ids
+        self.lost: set[str] = set()  # not given back by their ids
+        self.opening = np.array([p.startswith(MARK) for p, _, _ in self.model.pieces])
 
     def parts(self, text: str) -> list[str]:
         """Words without the blank before them; further blanks stay with the word after them."""
@@ -118,25 +125,48 @@ class Codec:
         return text.split(" ")
 
     def learn(self, new: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        expected = self.library.encode(new, num_threads=1)
-        for part, ids, right in zip(new, encoded, expected):
+        """Encode and decode new parts. Words go many to a call, as a call costs more than a word."""
+        plain, alone = [], []
+        for part in new:
+            (plain if self.by_word and part and " " not in part else alone).append(part)
+        groups = [plain[i:i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
+        texts = [" ".join(g) for g in groups]
+        encoded, expected = self.both(texts)
+        for group, text, ids, right, back in zip(groups, texts, encoded, expected, self.decode(expected)):
+            begins = np.flatnonzero(self.opening[right]).tolist()
+            if ids != right or back != text or len(begins) != len(group):  # find out which words differ
+                alone += group
+                continue
+            packed = np.array(right, "<u4").tobytes()
+            self.memo.update((word, packed[4 * a:4 * b]) for word, a, b in zip(group, begins, [*begins[1:], len(right)]))
+        for part, ids, right in zip(alone, *self.both(alone)):
             if not part and self.by_word:  # a blank at the end of a text
                 ids = right = [self.library.piece_to_id(MARK)]
-            self.memo[part] = struct.pack(f"<{len(right)}I", *right), ids == right
-
-    def encode(self, text: str) -> tuple[bytes, bool]:
-        """Packed little-endian ids, and whether both libraries agree on them."""
-        if not text:
-            return b"", True
-        parts = self.parts(text)
-        # Emptied only between texts: a text's known words must stay until it is put together.
+            self.memo[part] = struct.pack(f"<{len(right)}I", *right)
+            if ids != right:
+                self.differing.add(part)
+            if self.decode([right])[0] != part.replace(MARK, " "):
+                self.lost.add(part)
+
+    def both(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Each text's ids by the rebuilt tokenizer and by the sentencepiece library."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], self.library.encode(texts, num_threads=1)
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
+        """Each text's packed little-endian ids, whether both libraries agree on them, and whether they decode to the text."""
+        # Emptied only between calls: known words must stay until their texts are put together.
         if len(self.memo) > self.memo_words:
-            self.memo.clear()
-        if new := list(set(parts).difference(self.memo)):
+            for known in (self.memo, self.differing, self.lost):
+                known.clear()
+        parts = [self.parts(t) if t else [] for t in texts]
+        if new := list(set().union(*parts).difference(self.memo)):
             self.learn(new)
-        ids, same = zip(*map(self.memo.__getitem__, parts))
-        return b"".join(ids), all(same)
+        out = []
+        for text, known in zip(texts, parts):
+            ids = b"".join(map(self.memo.__getitem__, known))
+            returns = self.lost.isdisjoint(known) or self.decode([np.frombuffer(ids, "<u4").tolist()])[0] == text.replace(MARK, " ")
+            out.append((ids, self.differing.isdisjoint(known), returns))
+        return out
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts of some lists of ids."""
@@ -159,7 +189,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_file)
         for batch in batches:
-            ids, same = zip(*(codec.encode(t.as_py()) for t in batch["content"])) if len(batch) else ((), ())
+            encoded = [e for texts in in_steps(batch["content"]) for e in codec.encode(texts.to_pylist())]
+            ids, same, _ = zip(*encoded) if encoded else ((), (), ())
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(same, pa.bool_())], ["doc_id", "ids", "parity"])
@@ -184,7 +215,7 @@ def check_encoding(docs: DataFrame, model_file: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids_crc32, parity, round_trip.
 
     Encodes as `encode_documents` and decodes as `decode_documents`, in one
-    pass. ids_crc32 is over the ids as little-endian 32-bit numbers;
+    pass and each word once. ids_crc32 is over the ids as little-endian 32-bit numbers;
     `round_trip` tells whether the whole text comes back (with the blank mark
     as a blank).
     """
@@ -193,10 +224,8 @@ def check_encoding(docs: DataFrame, model_file: str) -> DataFrame:
         codec = _codec(model_file)
         for batch in batches:
             rows = []
-            for text in batch["content"].to_pylist():
-                ids, same = codec.encode(text)
-                back = codec.decode([np.frombuffer(ids, "<u4").tolist()])[0]
-                rows.append((len(ids) // 4, zlib.crc32(ids), same, back == text.replace(MARK, " ")))
+            for column in in_steps(batch["content"]):
+                rows += [(len(ids) // 4, zlib.crc32(ids), *checks) for ids, *checks in codec.encode(column.to_pylist())]
             columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types))], names)
 
