@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
-from txnflow.jobs.accounts import FAULTY_LOAD
+from txnflow.jobs.accounts import FAULTY_LOAD, origin_velocity_24h
 from txnflow.jobs.common import RUN_NOW, raw_table
 from txnflow.operators.prefix import running_totals_by_key
 from txnflow.plans.accounts import origin_velocity
@@ -20,7 +20,7 @@ from txnflow.plans.dimensions import dim_dates
 from txnflow.plans.facts import fct_balance_movements, fct_fraud_events
 from txnflow.plans.staging import stage_transactions
 from txnflow.plans.withdrawal import withdraw_load
-from txnflow.schemas import BALANCE_COLUMNS
+from txnflow.schemas import BALANCE_COLUMNS, RAW_SCHEMA
 from txnflow.session import new_run_dir
 
 
@@ -48,6 +48,16 @@ def test_velocity_counts_a_destination_once(spark):
         "t4": (3, 30, 2, 24), "t5": (1, 10, 1, 1), "t6": (0, 0, 0, 45)}
 
 
+def test_velocity_stores_only_what_it_reads(spark, tmp_path):
+    stamp = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    sent = [(step, "TRANSFER", 5.0, "C1", 9.0, 4.0, "C2", 0.0, 5.0, 0, 0, stamp.date(), stamp) for step in (1, 2)]
+    spark.createDataFrame(sent, RAW_SCHEMA).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    velocity = origin_velocity_24h(spark, str(tmp_path))
+    assert sorted((r["time_step"], r["prior_transactions"], r["prior_destinations"]) for r in velocity.collect()) == [(1, 0, 0), (2, 1, 1)]
+    stored = spark.read.parquet(*velocity.inputFiles())
+    assert set(stored.columns) == {"transaction_id", "account_origin", "time_step", "account_destination", "transaction_amount"}
+
+
 def test_calendar(spark):
     days = {str(r["date_day"]): r for r in dim_dates(spark).collect()}
     assert len(days) == 3650 and max(days) == "2029-12-28"
