@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from txnflow.operators.prefix import running_totals
+from txnflow.operators.prefix import running_totals, running_totals_by_key
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
@@ -21,3 +21,12 @@ def test_every_total_is_right_on_a_million_values(spark, reuse):
         assert tuple(out.agg(F.count("v"), wrong).first()) == (n, 0)
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_only_rows_of_busy_keys_are_dealt_out_by_ranges(spark):
+    rows = spark.createDataFrame([(k, n) for k, size in (("a", 30), ("b", 3), ("c", 1)) for n in range(size)], "k string, n int")
+    expected = sorted((r["k"], r["n"], r["n"] * (r["n"] + 1) // 2) for r in rows.collect())
+    for busy, ranges in ((100, False), (5, True), (0, True)):
+        totals = running_totals_by_key(rows, "k", [F.col("n")], {"total": F.col("n")}, busy=busy)
+        assert sorted(map(tuple, totals.collect())) == expected
+        assert ("_range" in totals._jdf.queryExecution().optimizedPlan().toString()) == ranges

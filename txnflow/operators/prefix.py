@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from txnflow.operators.merge import written_once
 
+# Rows of one key that a single task sorts without trouble.
+BUSY_KEY = 500_000
+
 
 def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descending: bool = True,
                    partitions: int | None = None) -> DataFrame:
@@ -32,13 +35,34 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descend
     return out.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"cum_{v}") for v in value_cols])
 
 
-def running_totals_by_key(df: DataFrame, key: str, order: list[Column], values: dict[str, Column]) -> DataFrame:
+def running_totals_by_key(df: DataFrame, key: str, order: list[Column], values: dict[str, Column], busy: int = BUSY_KEY) -> DataFrame:
     """Add `values`, each summed over the rows of the same `key` up to and including this one.
 
-    `order` must tell all rows of a key apart. Rows are dealt out by ranges of
-    key and order, so a busy key spreads over many tasks; what each range adds
-    is carried on to the key's later ranges. Only keys that reach into a
-    further range have such a carry, at most one for each range.
+    `order` must tell all rows of a key apart. Keys with at most `busy` rows
+    are shuffled once and summed in a plain window; only the rows of busier
+    keys take the longer way over ranges.
+    """
+    stored = written_once(df)
+    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *[F.sum(v).over(upto).alias(n) for n, v in values.items()])
+
+    large = written_once(stored.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy).select(key))
+    if large.isEmpty():
+        return whole(stored)
+    large = F.broadcast(large)
+    return whole(stored.join(large, key, "left_anti").select(*df.columns)).unionByName(
+        _totals_over_ranges(stored.join(large, key, "left_semi").select(*df.columns), key, order, values))
+
+
+def _totals_over_ranges(df: DataFrame, key: str, order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Running totals of busy keys, without a task that holds all rows of one.
+
+    Rows are dealt out by ranges of key and order, so a busy key spreads over
+    many tasks; what each range adds is carried on to the key's later ranges.
+    Only keys that reach into a further range have such a carry, at most one
+    for each range.
     """
     ranged = written_once(df.repartitionByRange(F.col(key), *order).withColumn("_range", F.spark_partition_id()))
     parts = ranged.groupBy(key, "_range").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
